@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordmill.operators import counts
 from wordmill.operators.tokens import token_pairs, tokenize
-from wordmill.session import read_table, spread
+from wordmill.plans import jobs
+from wordmill.session import new_scratch_dir, read_table, spread
+from wordmill.sinks.kvtext import read_kv_text, write_kv_text
 
 # Shared SQL prelude: the tokens of every text_lines row, repeats kept.
 _TOKENS_CTE = r"""
@@ -108,3 +110,35 @@ def sum_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(key, total)``: the 64-bit sum of ``tallies.value`` per exact key."""
     tallies = read_table(spark, tables_dir, "tallies").select("key", "value")
     return counts.sum_by_key(tallies)
+
+
+# Jobs that write folders: each runs the job into a fresh folder under the
+# session's shared folder and returns the rows read back from it.
+
+SHARDED_FILES = 4
+ROUNDTRIP_FILES = 4
+
+WORD_COUNT_SHARDED_JOB_SQL = WORD_COUNT_SQL
+KV_SINK_ROUNDTRIP_SQL = WORD_COUNT_SQL
+TALLY_SUM_JOB_SQL = SUM_BY_KEY_SQL
+
+
+def word_count_sharded_job(spark: SparkSession, tables_dir: str, num_files: int = SHARDED_FILES) -> DataFrame:
+    """Word count of all of ``text_lines`` written as ``num_files`` sorted shards, read back."""
+    out = new_scratch_dir(spark, "word-count-sharded")
+    jobs.word_count_sharded_job(_lines(spark, tables_dir), out, num_files)
+    return read_kv_text(spark, out, "word", "cnt")
+
+
+def tally_sum_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum ``tallies`` by key into one sorted ``key<TAB>total`` file, read back."""
+    out = new_scratch_dir(spark, "tally-sum")
+    jobs.tally_sum_job(read_table(spark, tables_dir, "tallies"), out)
+    return read_kv_text(spark, out, "key", "total")
+
+
+def kv_sink_roundtrip(spark: SparkSession, tables_dir: str, num_files: int = ROUNDTRIP_FILES) -> DataFrame:
+    """Word counts written as ``word<TAB>cnt`` files and read back unchanged."""
+    out = new_scratch_dir(spark, "kv-roundtrip")
+    write_kv_text(word_count(spark, tables_dir), out, "word", "cnt", num_files)
+    return read_kv_text(spark, out, "word", "cnt")
