@@ -15,6 +15,7 @@ from wordmill.operators.tokens import token_pairs, tokenize
 from wordmill.plans import jobs
 from wordmill.session import new_scratch_dir, read_table, spread
 from wordmill.sinks.kvtext import read_kv_text, write_kv_text
+from wordmill.sources.blobs import decode_blobs
 
 # Shared SQL prelude: the tokens of every text_lines row, repeats kept.
 _TOKENS_CTE = r"""
@@ -142,3 +143,8 @@ def kv_sink_roundtrip(spark: SparkSession, tables_dir: str, num_files: int = ROU
     out = new_scratch_dir(spark, "kv-roundtrip")
     write_kv_text(word_count(spark, tables_dir), out, "word", "cnt", num_files)
     return read_kv_text(spark, out, "word", "cnt")
+
+
+def lenient_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(file_id, text)``: every stored file's bytes decoded leniently as UTF-8."""
+    return decode_blobs(read_table(spark, tables_dir, "file_blobs"), read_table(spark, tables_dir, "text_files"))
