@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordmill.operators import counts
+from wordmill.operators import audit, counts
 from wordmill.sinks.kvtext import write_kv_text
 from wordmill.sources.text import read_text_lines
 
@@ -68,3 +68,18 @@ def tally_sum_job(
     """Reduce stored map outputs: 64-bit sums per key as sorted ``key<TAB>total`` lines."""
     totals = counts.sum_by_key(tallies.select(key_col, value_col), key_col, value_col, "total")
     return write_kv_text(totals, output_dir, key_col, "total", num_files)
+
+
+def merge_count_files_job(runs: DataFrame, parts: DataFrame, output_dir: str) -> str:
+    """Merge earlier runs' committed outputs into ``output_dir``.
+
+    ``output_dir/counts`` receives the merged ``word<TAB>cnt`` lines, sorted by
+    the word's UTF-8 bytes, and ``output_dir/quarantine`` (Parquet) the
+    invalid lines with run, part, line number and reason.  Runs that did not
+    succeed and parts under ``_temporary`` are ignored.
+    """
+    output_dir = output_dir.rstrip("/")
+    merged = audit.merge_count_files(runs, parts)
+    write_kv_text(merged, f"{output_dir}/counts", "word", "cnt")
+    audit.merge_quarantine(runs, parts).write.mode("errorifexists").parquet(f"{output_dir}/quarantine")
+    return output_dir

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordmill.operators import counts
+from wordmill.operators import audit, counts, paths
 from wordmill.operators.tokens import token_pairs, tokenize
 from wordmill.plans import jobs
 from wordmill.session import new_scratch_dir, read_table, spread
@@ -148,3 +148,132 @@ def kv_sink_roundtrip(spark: SparkSession, tables_dir: str, num_files: int = ROU
 def lenient_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(file_id, text)``: every stored file's bytes decoded leniently as UTF-8."""
     return decode_blobs(read_table(spark, tables_dir, "file_blobs"), read_table(spark, tables_dir, "text_files"))
+
+
+# Audits of earlier runs' outputs.
+
+# Distinct part-file lines with the line-validity rule applied.
+_PART_LINES_CTE = r"""
+WITH d AS (SELECT DISTINCT run_id, part_name, line_no, line FROM count_parts),
+c AS (
+  SELECT *, CASE WHEN suffix(line, chr(13)) THEN substring(line, 1, length(line) - 1) ELSE line END AS clean
+  FROM d
+),
+s AS (
+  SELECT *, string_split(clean, chr(9))[-1] AS tail, position(chr(9) IN clean) > 0 AS has_tab FROM c
+),
+v AS (
+  SELECT run_id, part_name, line_no, line,
+         CASE WHEN has_tab THEN substring(clean, 1, length(clean) - length(tail) - 1) END AS word,
+         CASE WHEN regexp_full_match(tail, '-?[0-9]+') THEN TRY_CAST(tail AS BIGINT) END AS count,
+         CASE WHEN clean = '' THEN 'empty'
+              WHEN NOT has_tab THEN 'no_tab'
+              WHEN substring(clean, 1, length(clean) - length(tail) - 1) = '' THEN 'empty_word'
+              WHEN NOT regexp_full_match(tail, '-?[0-9]+') OR TRY_CAST(tail AS BIGINT) IS NULL THEN 'bad_count'
+         END AS reason
+  FROM s
+)
+"""
+
+VALIDATE_COUNT_FILES_SQL = _PART_LINES_CTE + r"""
+SELECT run_id, part_name, line_no, line, reason FROM v WHERE reason IS NOT NULL
+"""
+
+MERGE_COUNT_FILES_SQL = _PART_LINES_CTE + r"""
+SELECT word, CAST(sum(count) AS BIGINT) AS cnt, CAST(count(DISTINCT run_id) AS BIGINT) AS runs
+FROM v
+WHERE reason IS NULL
+  AND position('_temporary' IN part_name) = 0
+  AND run_id IN (SELECT run_id FROM runs WHERE status = 'SUCCEEDED')
+GROUP BY word
+"""
+
+VALIDATE_RUN_OUTPUTS_SQL = _PART_LINES_CTE + r"""
+, ordered AS (
+  SELECT run_id, part_name,
+         bool_and(prev IS NULL OR encode(prev) < encode(word)) AS ok
+  FROM (SELECT run_id, part_name, word,
+               lag(word) OVER (PARTITION BY run_id, part_name ORDER BY line_no) AS prev
+        FROM v WHERE reason IS NULL)
+  GROUP BY run_id, part_name
+), per_run AS (
+  SELECT run_id,
+         bool_or(position('_temporary' IN part_name) = 0) AS committed,
+         count(DISTINCT part_name) AS parts,
+         count(*) AS lines,
+         count(reason) AS bad_lines
+  FROM v GROUP BY run_id
+), uniq AS (
+  SELECT run_id, max(n) <= 1 AS unique_words
+  FROM (SELECT run_id, word, count(*) AS n FROM v WHERE reason IS NULL GROUP BY run_id, word)
+  GROUP BY run_id
+)
+SELECT r.run_id, r.status,
+       coalesce(p.committed, false) AS committed,
+       CAST(coalesce(p.parts, 0) AS BIGINT) AS parts,
+       CAST(coalesce(p.lines, 0) AS BIGINT) AS lines,
+       CAST(coalesce(p.bad_lines, 0) AS BIGINT) AS bad_lines,
+       coalesce((SELECT bool_and(ok) FROM ordered o WHERE o.run_id = r.run_id), true) AS sorted,
+       coalesce(u.unique_words, true) AS unique_words
+FROM runs r
+LEFT JOIN per_run p ON p.run_id = r.run_id
+LEFT JOIN uniq u ON u.run_id = r.run_id
+WHERE r.status <> 'RUNNING'
+"""
+
+RECOUNT_RUNS_SQL = r"""
+WITH entries AS (
+  SELECT run_id, rtrim(regexp_replace(p, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*', ''), '/') AS p
+  FROM (SELECT run_id, unnest(input_paths) AS p FROM runs WHERE status = 'SUCCEEDED')
+), e AS (
+  SELECT run_id,
+         CASE WHEN regexp_matches(p, '^(.*)/\*([^/*]*)$') THEN regexp_extract(p, '^(.*)/\*([^/*]*)$', 1) ELSE p END AS folder,
+         CASE WHEN regexp_matches(p, '^(.*)/\*([^/*]*)$') THEN regexp_extract(p, '^(.*)/\*([^/*]*)$', 2) ELSE '' END AS sfx
+  FROM entries
+), f AS (
+  SELECT file_id, name,
+         regexp_extract(regexp_replace(path, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*', ''), '^(.*)/[^/]*$', 1) AS parent
+  FROM text_files
+  WHERE NOT is_dir AND NOT starts_with(name, '_') AND NOT starts_with(name, '.')
+), reads AS (
+  SELECT e.run_id, f.file_id FROM e JOIN f ON f.parent = e.folder AND suffix(f.name, e.sfx)
+)
+SELECT r.run_id, t.word, CAST(count(*) AS BIGINT) AS cnt
+FROM reads r
+JOIN (SELECT file_id, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines) t
+  ON t.file_id = r.file_id
+GROUP BY r.run_id, t.word
+"""
+
+
+def validate_count_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every invalid line of earlier runs' part files, with the reason."""
+    return audit.invalid_count_lines(read_table(spark, tables_dir, "count_parts"))
+
+
+def validate_run_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One audit row per finished run: committed, parseable, sorted, unique."""
+    return audit.audit_run_outputs(
+        read_table(spark, tables_dir, "runs"), read_table(spark, tables_dir, "count_parts")
+    )
+
+
+def merge_count_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the committed outputs of successful runs; writes counts and quarantine.
+
+    The merged ``word<TAB>cnt`` lines and the quarantined lines go to a fresh
+    folder under the shared folder; the merged rows are returned.
+    """
+    runs = read_table(spark, tables_dir, "runs")
+    parts = read_table(spark, tables_dir, "count_parts")
+    jobs.merge_count_files_job(runs, parts, new_scratch_dir(spark, "merged-counts"))
+    return audit.merge_count_files(runs, parts)
+
+
+def recount_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(run_id, word, cnt)``: each successful run's counts, recomputed from its inputs."""
+    return paths.recount_runs(
+        read_table(spark, tables_dir, "runs"),
+        read_table(spark, tables_dir, "text_files"),
+        _lines(spark, tables_dir),
+    )
