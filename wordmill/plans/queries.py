@@ -8,9 +8,13 @@ computes; the tests run it in DuckDB over the same tables and compare.
 
 from __future__ import annotations
 
+import re
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from wordmill.operators import audit, counts, paths
+from wordmill.functions.tokens import TOKEN_PATTERN
+from wordmill.operators import audit, counts, custom, paths
 from wordmill.operators.tokens import token_pairs, tokenize
 from wordmill.plans import jobs
 from wordmill.session import new_scratch_dir, read_table, spread
@@ -277,3 +281,53 @@ def recount_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "text_files"),
         _lines(spark, tables_dir),
     )
+
+
+# User-function operators, each shown with a function whose result is known.
+
+CUSTOM_FLAT_MAP_SQL = r"""
+SELECT file_id, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines
+"""
+
+CUSTOM_REDUCE_SQL = SUM_BY_KEY_SQL
+
+CUSTOM_COMBINE_SQL = r"""
+SELECT key, CAST(sum(CAST(value AS BIGINT)) AS BIGINT) AS total
+FROM tallies WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
+"""
+
+_TOKEN_RE = re.compile(TOKEN_PATTERN)
+
+
+def tokens_of_row(file_id, line):
+    """A flat-map function: ``(file_id, token)`` for each token of ``line`` in order."""
+    if line is None:
+        return
+    for word in _TOKEN_RE.findall(line):
+        yield file_id, word
+
+
+def sum_of_values(key, value_batches):
+    """A reduce function: one ``(key, 64-bit sum of non-null values)`` row, 0 if none."""
+    total = 0
+    for values in value_batches:
+        total += int(values.dropna().astype("int64").sum())
+    yield key, total
+
+
+def custom_flat_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(file_id, word)`` rows emitted by a tokenizing user function for every line."""
+    lines = _lines(spark, tables_dir)
+    return custom.flat_map(lines, tokens_of_row, "file_id bigint, word string", ["file_id", "line"])
+
+
+def custom_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(key, total)`` from a user function that sees each key with all its values."""
+    tallies = read_table(spark, tables_dir, "tallies")
+    return custom.reduce_groups(tallies, "key", "value", sum_of_values, "key string, total bigint")
+
+
+def custom_combine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(key, total)`` from 64-bit addition used as a combinable user aggregate."""
+    tallies = read_table(spark, tables_dir, "tallies")
+    return custom.combine_by_key(tallies, "key", "value", np.add, "bigint", "total")
