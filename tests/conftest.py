@@ -39,7 +39,10 @@ def spark() -> SparkSession:
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wordmill-tests-"))
+        # The shared folder is fixed when the context starts; outside a
+        # cluster that names one, the tests bring their own.
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wordmill-tests-")).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,0 +1,93 @@
+"""Word totals kept current as files land, batch by batch, surviving restarts.
+
+State lives in one folder:
+
+* ``v/<version>-<attempt>/totals`` — the per-word totals after that batch;
+* ``v/<version>-<attempt>/ledger`` — the ids of every file counted so far;
+* ``_versions/<version>`` — a small commit file naming the attempt folder.
+
+Adding a batch reads the last committed version, drops the lines of files
+the ledger already holds (so a batch delivered again after a restart adds
+nothing), counts the rest, upserts the counts into the totals (a merge by
+word: union and sum), and writes the new totals and ledger to a fresh attempt
+folder.  Only then is the version committed, by creating its commit file,
+which fails if it exists.  A stop at any point before that leaves the last
+committed version untouched; the next run counts the batch again from it.
+No row is counted twice or lost.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wordmill.operators import counts
+from wordmill.sinks import fs
+
+
+class IncrementalWordCount:
+    """Durable per-word totals, updated one batch of whole files at a time."""
+
+    def __init__(self, spark: SparkSession, state_dir: str, file_col: str = "file_id", text_col: str = "line"):
+        self.spark = spark
+        self.state_dir = state_dir.rstrip("/")
+        self.file_col = file_col
+        self.text_col = text_col
+
+    def _version_dir(self) -> str:
+        return f"{self.state_dir}/_versions"
+
+    def committed_version(self) -> int:
+        """The last committed version, ``0`` before the first batch."""
+        names = [n for n in fs.list_names(self.spark, self._version_dir()) if n.isdigit()]
+        return max((int(n) for n in names), default=0)
+
+    def _attempt_of(self, version: int) -> str:
+        manifest = fs.read_small_text(self.spark, f"{self._version_dir()}/{version:010d}")
+        return json.loads(manifest)["attempt"]
+
+    def totals(self) -> DataFrame:
+        """``(word, cnt)`` as of the last committed batch."""
+        version = self.committed_version()
+        if version == 0:
+            return self.spark.createDataFrame([], "word string, cnt bigint")
+        return self.spark.read.parquet(f"{self._attempt_of(version)}/totals")
+
+    def counted_files(self) -> DataFrame:
+        """Ids of all files whose lines are in the committed totals."""
+        version = self.committed_version()
+        if version == 0:
+            return self.spark.createDataFrame([], f"{self.file_col} bigint")
+        return self.spark.read.parquet(f"{self._attempt_of(version)}/ledger")
+
+    def add_batch(self, lines: DataFrame) -> int:
+        """Count a batch of lines of whole files into the totals; returns the new version."""
+        version = self.committed_version()
+        ledger = self.counted_files()
+        fresh = lines.select(self.file_col, self.text_col).join(ledger, self.file_col, "left_anti")
+        merged = counts.merge_counts(self.totals(), counts.word_count(fresh, self.text_col))
+        new_ledger = ledger.unionByName(fresh.select(self.file_col)).distinct()
+        nxt = version + 1
+        attempt = f"{self.state_dir}/v/{nxt:010d}-{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").parquet(f"{attempt}/totals")
+        new_ledger.write.mode("errorifexists").parquet(f"{attempt}/ledger")
+        fs.mkdirs(self.spark, self._version_dir())
+        manifest = json.dumps({"attempt": fs.qualify(self.spark, attempt)})
+        if not fs.create_new(self.spark, f"{self._version_dir()}/{nxt:010d}", manifest):
+            raise RuntimeError(f"version {nxt} of {self.state_dir} was committed by another writer")
+        return nxt
+
+
+def delivery_batches(lines: DataFrame, files: DataFrame, period: str = "month") -> DataFrame:
+    """``lines`` with a ``batch`` column: files grouped by modification ``period``.
+
+    Batches ascend with the files' ``modified_at``; a file is never split
+    across batches, and lines of files missing from the listing form the last
+    batch.  This needs no global sort: a batch is a truncated timestamp.
+    """
+    stamp = F.date_trunc(period, F.col("modified_at"))
+    tagged = lines.join(files.select("file_id", stamp.alias("batch")), "file_id", "left")
+    return tagged.withColumn("batch", F.coalesce(F.col("batch"), F.lit("9999-12-31").cast("timestamp")))
