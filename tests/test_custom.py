@@ -26,6 +26,20 @@ def test_flat_map_equals_tokenize(spark):
     assert _multiset(mapped) == _multiset(tokenize(df, keep=("file_id",), pos_col=None))
 
 
+def test_flat_map_passes_nulls_and_ints(spark):
+    df = spark.createDataFrame([(None, "a"), (7, None), (8, "b c")], "n bigint, line string")
+
+    def echo(n, line):
+        yield (repr(n), repr(line))
+        if line is not None:
+            for word in line.split(" "):
+                yield (repr(n), word)
+
+    got = custom.flat_map(df, echo, "n string, word string", ["n", "line"])
+    assert _multiset(got) == sorted([
+        ("None", "'a'"), ("None", "a"), ("7", "None"), ("8", "'b c'"), ("8", "b"), ("8", "c")])
+
+
 def test_reduce_groups_streams_a_hot_key(spark):
     rows = [("hot", 1)] * 3000 + [("k%d" % i, i) for i in range(2000)] + [("n", None), (None, 5)]
     df = spark.createDataFrame(rows, "key string, value int").repartition(5)
@@ -51,6 +65,40 @@ def test_combine_with_max_is_not_a_sum(spark):
     assert _multiset(custom.combine_by_key(df, "key", "value", max, "bigint")) == [("a", 9), ("b", 1)]
 
 
+def test_reduce_groups_zero_or_many_rows_and_nan_keys(spark):
+    rows = [(float("nan"), 1), (float("nan"), 2), (1.5, 7), (2.5, 1), (2.5, 1), (None, 4)]
+    df = spark.createDataFrame(rows, "key double, value int").repartition(3)
+
+    def spread_out(key, batches):
+        values = [v for b in batches for v in b.tolist()]
+        if key == 1.5:
+            return
+        for v in sorted(values):
+            yield ("nan" if key != key else str(key)), int(v)
+
+    got = custom.reduce_groups(df, "key", "value", spread_out, "label string, value bigint")
+    assert _multiset(got) == [("2.5", 1), ("2.5", 1), ("nan", 1), ("nan", 2)]
+
+
+@pytest.mark.parametrize("fn", [np.add, operator.add], ids=["ufunc", "python"])
+def test_combine_keys_across_small_batches(spark, fn):
+    rows = [("k%03d" % (i % 150), i) for i in range(3000)] + [("hot", 1)] * 2000
+    df = spark.createDataFrame(rows, "key string, value int").repartition(9)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = custom.combine_by_key(df, "key", "value", fn, "bigint", max_keys_in_memory=16)
+        assert _multiset(got) == _multiset(counts.sum_by_key(df))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_combine_nan_keys_fold_together(spark):
+    rows = [(float("nan"), 1), (float("nan"), 2), (0.5, 4)]
+    df = spark.createDataFrame(rows, "key double, value int").repartition(3)
+    got = custom.combine_by_key(df, "key", "value", np.add, "bigint").collect()
+    assert sorted(((str(r.key), r.total) for r in got)) == [("0.5", 4), ("nan", 3)]
+
+
 CUSTOM = [
     ("custom_flat_map", queries.custom_flat_map, queries.CUSTOM_FLAT_MAP_SQL),
     ("custom_reduce", queries.custom_reduce, queries.CUSTOM_REDUCE_SQL),
