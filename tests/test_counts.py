@@ -99,6 +99,7 @@ REPORTS = [
     ("dedup_lines", queries.dedup_lines, queries.DEDUP_LINES_SQL),
     ("dedup_then_word_count", queries.dedup_then_word_count, queries.DEDUP_THEN_WORD_COUNT_SQL),
     ("sum_by_key", queries.sum_by_key, queries.SUM_BY_KEY_SQL),
+    ("tally_sum_exactly_once", queries.tally_sum_exactly_once, queries.TALLY_SUM_EXACTLY_ONCE_SQL),
 ]
 
 
@@ -111,3 +112,10 @@ def test_report_matches_sql(spark, data_root, scale, name, report, sql):
 
 def test_sorted_counts_order_matches_sql(spark, sf001):
     assert_same_rows(queries.sorted_counts(spark, sf001), queries.SORTED_COUNTS_SQL, sf001, ordered=True)
+
+
+def test_sum_by_key_once_drops_redelivered_records(spark):
+    rows = [(1, "a", 5), (1, "a", 5), (2, "a", None), (3, "b", 2147483647), (4, "b", 1), (4, "b", 1), (5, None, 9)]
+    df = spark.createDataFrame(rows, "emit_id bigint, key string, value int")
+    got = sorted(tuple(r) for r in counts.sum_by_key_once(df, "emit_id").collect())
+    assert got == [("a", 5), ("b", 2147483648)]

@@ -53,6 +53,23 @@ def sum_by_key(
     )
 
 
+def sum_by_key_once(
+    rows: DataFrame,
+    id_col: str,
+    key_col: str = "key",
+    value_col: str = "value",
+    total_col: str = "total",
+) -> DataFrame:
+    """:func:`sum_by_key` with each record counted once, however often it was delivered.
+
+    Rows sharing ``id_col`` are deliveries of one record (a retried emit);
+    one of them is kept.  The copies are collapsed by a shuffle on the record
+    id, which spreads evenly even when one key holds most records; the sum
+    then aggregates partially in every task before it shuffles by key.
+    """
+    return sum_by_key(rows.dropDuplicates([id_col]), key_col, value_col, total_col)
+
+
 def merge_counts(*tables: DataFrame, key_col: str = "word", count_col: str = "cnt") -> DataFrame:
     """Merge partial count tables by adding counts per key (a missing count is 0).
 

@@ -71,6 +71,13 @@ SELECT key, CAST(coalesce(sum(CAST(value AS BIGINT)), 0) AS BIGINT) AS total
 FROM tallies WHERE key IS NOT NULL GROUP BY key
 """
 
+# Each record once: deliveries sharing an emit_id are copies of one row.
+TALLY_SUM_EXACTLY_ONCE_SQL = r"""
+SELECT key, CAST(coalesce(sum(CAST(value AS BIGINT)), 0) AS BIGINT) AS total
+FROM (SELECT DISTINCT emit_id, key, value FROM tallies)
+WHERE key IS NOT NULL GROUP BY key
+"""
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "text_lines"))
@@ -117,6 +124,16 @@ def sum_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.sum_by_key(tallies)
 
 
+def tally_sum_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(key, total)`` with every map output record counted once.
+
+    A record delivered twice (the same ``emit_id``) would otherwise be summed
+    twice; this is the total the emitting jobs meant.
+    """
+    tallies = read_table(spark, tables_dir, "tallies").select("emit_id", "key", "value")
+    return counts.sum_by_key_once(tallies, "emit_id")
+
+
 # Jobs that write folders: each runs the job into a fresh folder under the
 # session's shared folder and returns the rows read back from it.
 
@@ -225,8 +242,9 @@ LEFT JOIN uniq u ON u.run_id = r.run_id
 WHERE r.status <> 'RUNNING'
 """
 
-RECOUNT_RUNS_SQL = r"""
-WITH entries AS (
+# Successful runs' expected counts from their inputs, as CTEs ending in ``recount``.
+_RECOUNT_CTES = r"""
+entries AS (
   SELECT run_id, rtrim(regexp_replace(p, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*', ''), '/') AS p
   FROM (SELECT run_id, unnest(input_paths) AS p FROM runs WHERE status = 'SUCCEEDED')
 ), e AS (
@@ -241,12 +259,17 @@ WITH entries AS (
   WHERE NOT is_dir AND NOT starts_with(name, '_') AND NOT starts_with(name, '.')
 ), reads AS (
   SELECT e.run_id, f.file_id FROM e JOIN f ON f.parent = e.folder AND suffix(f.name, e.sfx)
+), recount AS (
+  SELECT r.run_id, t.word, CAST(count(*) AS BIGINT) AS cnt
+  FROM reads r
+  JOIN (SELECT file_id, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines) t
+    ON t.file_id = r.file_id
+  GROUP BY r.run_id, t.word
 )
-SELECT r.run_id, t.word, CAST(count(*) AS BIGINT) AS cnt
-FROM reads r
-JOIN (SELECT file_id, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines) t
-  ON t.file_id = r.file_id
-GROUP BY r.run_id, t.word
+"""
+
+RECOUNT_RUNS_SQL = "WITH " + _RECOUNT_CTES + r"""
+SELECT run_id, word, cnt FROM recount
 """
 
 
@@ -283,6 +306,35 @@ def recount_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+RUN_COUNT_DRIFT_SQL = _PART_LINES_CTE + ", " + _RECOUNT_CTES + r"""
+, recorded AS (
+  SELECT run_id, word, CAST(sum(count) AS BIGINT) AS recorded
+  FROM v
+  WHERE reason IS NULL
+    AND position('_temporary' IN part_name) = 0
+    AND run_id IN (SELECT run_id FROM runs WHERE status = 'SUCCEEDED')
+  GROUP BY run_id, word
+)
+SELECT coalesce(a.run_id, b.run_id) AS run_id, coalesce(a.word, b.word) AS word,
+       a.recorded, b.cnt AS recounted
+FROM recorded a FULL OUTER JOIN recount b ON a.run_id = b.run_id AND a.word = b.word
+WHERE a.recorded IS DISTINCT FROM b.cnt
+"""
+
+
+def run_count_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(run_id, word, recorded, recounted)`` where a successful run wrote a wrong count.
+
+    Compares what each successful run's committed parts say with a recount of
+    the files it read: wrapped 32-bit sums, lost or damaged lines and words
+    that should not be there all show up, with null on the missing side.
+    """
+    runs = read_table(spark, tables_dir, "runs")
+    recorded = audit.recorded_counts(runs, read_table(spark, tables_dir, "count_parts"))
+    recounted = paths.recount_runs(runs, read_table(spark, tables_dir, "text_files"), _lines(spark, tables_dir))
+    return audit.count_drift(recorded, recounted)
+
+
 # User-function operators, each shown with a function whose result is known.
 
 CUSTOM_FLAT_MAP_SQL = r"""
