@@ -81,6 +81,25 @@ def test_changelog_sink_skips_replayed_batch(spark, scratch):
     assert as_dict(read_totals(spark, f"{scratch}/totals")) == {"a": 3, "b": 1}
 
 
+def test_snapshot_bounds_what_totals_read(spark, scratch):
+    from wordmill.streaming.word_count import TotalsChangelog, compact_totals
+
+    totals = f"{scratch}/totals"
+    sink = TotalsChangelog(totals)
+    assert compact_totals(spark, totals) is None
+    sink(spark.createDataFrame([("a", 2), ("b", 1)], "word string, cnt bigint"), 0)
+    sink(spark.createDataFrame([("a", 3)], "word string, cnt bigint"), 1)
+    assert compact_totals(spark, totals) == 1
+    assert compact_totals(spark, totals) == 1
+    sink(spark.createDataFrame([("b", 4), ("c", 1)], "word string, cnt bigint"), 2)
+    assert as_dict(read_totals(spark, totals)) == {"a": 3, "b": 4, "c": 1}
+    assert as_dict(read_totals(spark, totals, upto=1)) == {"a": 3, "b": 1}
+    assert as_dict(read_totals(spark, totals, upto=0)) == {"a": 2, "b": 1}
+    # The snapshot alone carries batches 0 and 1: reading it with batch 2 is enough.
+    snapshot = spark.read.parquet(f"{totals}/_snapshots/upto=1")
+    assert as_dict(snapshot) == {"a": 3, "b": 1}
+
+
 def test_text_stream_reads_lines(spark, scratch):
     folder = f"{scratch}/text"
     fs.mkdirs(spark, folder)

@@ -26,6 +26,9 @@ from wordmill.operators import counts
 from wordmill.sinks import fs
 
 BATCH_PREFIX = "batch_id="
+# Snapshots of the totals live in a folder that the changelog reader skips.
+SNAPSHOT_DIR = "_snapshots"
+SNAPSHOT_PREFIX = "upto="
 
 
 class TotalsChangelog:
@@ -100,10 +103,64 @@ def start_word_count_stream(
     return writer.start()
 
 
-def read_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
-    """``(word, cnt)``: the current totals published by :class:`TotalsChangelog`."""
-    published = [n for n in fs.list_names(spark, totals_dir) if n.startswith(BATCH_PREFIX)]
-    if not published:
+def _published_batches(spark: SparkSession, totals_dir: str) -> list[int]:
+    names = fs.list_names(spark, totals_dir)
+    return sorted(int(n[len(BATCH_PREFIX):]) for n in names if n.startswith(BATCH_PREFIX))
+
+
+def _latest_snapshot(spark: SparkSession, totals_dir: str) -> int | None:
+    names = fs.list_names(spark, f"{totals_dir}/{SNAPSHOT_DIR}")
+    upto = [int(n[len(SNAPSHOT_PREFIX):]) for n in names if n.startswith(SNAPSHOT_PREFIX)]
+    return max(upto, default=None)
+
+
+def read_totals(spark: SparkSession, totals_dir: str, upto: int | None = None) -> DataFrame:
+    """``(word, cnt)``: the current totals published by :class:`TotalsChangelog`.
+
+    Per word, the update of the latest micro-batch that touched it.  When a
+    snapshot exists (see :func:`compact_totals`), only the newest snapshot and
+    the micro-batches after it are read, so reading stays proportional to the
+    vocabulary and the recent batches, not to the stream's whole history.
+    ``upto`` reads the totals as of that micro-batch.
+    """
+    totals_dir = totals_dir.rstrip("/")
+    batches = [b for b in _published_batches(spark, totals_dir) if upto is None or b <= upto]
+    snapshot = _latest_snapshot(spark, totals_dir)
+    if snapshot is not None and upto is not None and snapshot > upto:
+        snapshot = None
+    parts = []
+    if snapshot is not None:
+        base = spark.read.parquet(f"{totals_dir}/{SNAPSHOT_DIR}/{SNAPSHOT_PREFIX}{snapshot}")
+        parts.append(base.select("word", "cnt", F.lit(snapshot).cast("bigint").alias("batch_id")))
+    later = [b for b in batches if snapshot is None or b > snapshot]
+    if later:
+        folders = [f"{totals_dir}/{BATCH_PREFIX}{b}" for b in later]
+        updates = spark.read.option("basePath", totals_dir).parquet(*folders)
+        parts.append(updates.select("word", "cnt", F.col("batch_id").cast("bigint")))
+    if not parts:
         return spark.createDataFrame([], "word string, cnt bigint")
-    updates = spark.read.parquet(totals_dir)
-    return updates.groupBy("word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return merged.groupBy("word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
+
+
+def compact_totals(spark: SparkSession, totals_dir: str) -> int | None:
+    """Write the totals as of the last published micro-batch as a snapshot.
+
+    Returns that micro-batch's id (``None`` when nothing is published).  The
+    snapshot is written to a hidden attempt folder and published by one
+    rename, so readers see either the whole snapshot or none; it may run while
+    the stream is adding micro-batches.  Earlier folders are left in place.
+    """
+    totals_dir = totals_dir.rstrip("/")
+    batches = _published_batches(spark, totals_dir)
+    if not batches:
+        return None
+    upto = batches[-1]
+    if _latest_snapshot(spark, totals_dir) == upto:
+        return upto
+    target = f"{totals_dir}/{SNAPSHOT_DIR}/{SNAPSHOT_PREFIX}{upto}"
+    attempt = f"{totals_dir}/{SNAPSHOT_DIR}/_attempt-{upto}-{uuid.uuid4().hex}"
+    read_totals(spark, totals_dir, upto).write.mode("errorifexists").parquet(attempt)
+    if not fs.rename(spark, attempt, target) and not fs.exists(spark, target):
+        raise RuntimeError(f"could not publish the snapshot of micro-batch {upto} to {target}")
+    return upto
