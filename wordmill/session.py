@@ -37,8 +37,16 @@ def build_session(app_name: str = "wordmill", master: str | None = None, conf: d
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, from ``spark.checkpoint.dir``."""
+    """The cluster's shared folder: ``spark.checkpoint.dir``.
+
+    A session started without that setting may still have been given a
+    checkpoint folder with ``SparkContext.setCheckpointDir``; that folder is
+    used then.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        chosen = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = chosen.get() if chosen.isDefined() else None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
