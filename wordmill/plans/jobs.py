@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wordmill.operators import audit, counts
+from wordmill.sinks import fs
 from wordmill.sinks.kvtext import write_kv_text
 from wordmill.sources.text import read_text_lines
 
@@ -70,16 +71,29 @@ def tally_sum_job(
     return write_kv_text(totals, output_dir, key_col, "total", num_files)
 
 
-def merge_count_files_job(runs: DataFrame, parts: DataFrame, output_dir: str) -> str:
+def merge_count_files_job(runs: DataFrame, parts: DataFrame, output_dir: str, num_files: int = 1) -> str:
     """Merge earlier runs' committed outputs into ``output_dir``.
 
-    ``output_dir/counts`` receives the merged ``word<TAB>cnt`` lines, sorted by
-    the word's UTF-8 bytes, and ``output_dir/quarantine`` (Parquet) the
-    invalid lines with run, part, line number and reason.  Runs that did not
-    succeed and parts under ``_temporary`` are ignored.
+    ``output_dir/counts`` receives the merged ``word<TAB>cnt`` lines in
+    ``num_files`` files, sorted by the word's UTF-8 bytes, and
+    ``output_dir/quarantine`` (Parquet) the invalid lines with run, part, line
+    number and reason.  Runs that did not succeed and parts under
+    ``_temporary`` are ignored.
+
+    The part lines are de-duplicated and classified once, into a hidden
+    folder of the output; both results are read from it, so the costly
+    shuffle over all part lines runs once and a lost executor does not send
+    the second result back to the raw lines.  That folder is removed at the end.
     """
+    spark = runs.sparkSession
     output_dir = output_dir.rstrip("/")
-    merged = audit.merge_count_files(runs, parts)
-    write_kv_text(merged, f"{output_dir}/counts", "word", "cnt")
-    audit.merge_quarantine(runs, parts).write.mode("errorifexists").parquet(f"{output_dir}/quarantine")
+    if fs.exists(spark, output_dir):
+        raise fs.OutputExistsError(output_dir)
+    classified_dir = f"{output_dir}/_classified"
+    classified = audit.classify_part_lines(audit.committed_parts(runs, parts))
+    classified.write.mode("errorifexists").parquet(classified_dir)
+    lines = spark.read.parquet(classified_dir)
+    write_kv_text(audit.merge_classified(lines), f"{output_dir}/counts", "word", "cnt", num_files)
+    audit.quarantine_classified(lines).write.mode("errorifexists").parquet(f"{output_dir}/quarantine")
+    fs.remove_own_folder(spark, classified_dir)
     return output_dir

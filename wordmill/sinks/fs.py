@@ -48,6 +48,16 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete the folder ``path``, which the calling job created earlier in the same run.
+
+    Only for a job's own intermediate folders; never for a path that came
+    from a caller, a setting or the data.
+    """
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def create_new(spark: SparkSession, path: str, text: str = "") -> bool:
     """Create ``path`` holding ``text`` unless it exists; true if this call made it."""
     fs, p = _fs_and_path(spark, path)
