@@ -67,9 +67,15 @@ class IncrementalWordCount:
         """Count a batch of lines of whole files into the totals; returns the new version."""
         version = self.committed_version()
         ledger = self.counted_files()
-        fresh = lines.select(self.file_col, self.text_col).join(ledger, self.file_col, "left_anti")
+        # Only the batch's file ids meet the ledger: a small anti join, whose
+        # result then filters the lines by a semi join that Spark broadcasts,
+        # so the text is never shuffled by file (one file may hold a large
+        # share of the lines).
+        batch_files = lines.select(self.file_col).distinct()
+        fresh_files = batch_files.join(ledger, self.file_col, "left_anti")
+        fresh = lines.select(self.file_col, self.text_col).join(fresh_files, self.file_col, "left_semi")
         merged = counts.merge_counts(self.totals(), counts.word_count(fresh, self.text_col))
-        new_ledger = ledger.unionByName(fresh.select(self.file_col)).distinct()
+        new_ledger = ledger.unionByName(fresh_files).distinct()
         nxt = version + 1
         attempt = f"{self.state_dir}/v/{nxt:010d}-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(f"{attempt}/totals")
