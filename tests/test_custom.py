@@ -92,6 +92,15 @@ def test_combine_keys_across_small_batches(spark, fn):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_signed_zero_keys_are_one_group(spark):
+    rows = [(-0.0, 1), (0.0, 2)] * 20 + [(1.0, 5)]
+    df = spark.createDataFrame(rows, "key double, value int").repartition(7)
+    combined = sorted((r.key, r.total) for r in custom.combine_by_key(df, "key", "value", np.add, "bigint").collect())
+    assert combined == [(0.0, 60), (1.0, 5)]
+    reduced = custom.reduce_groups(df, "key", "value", queries.sum_of_values, "key double, total bigint")
+    assert sorted((r.key, r.total) for r in reduced.collect()) == [(0.0, 60), (1.0, 5)]
+
+
 def test_combine_nan_keys_fold_together(spark):
     rows = [(float("nan"), 1), (float("nan"), 2), (0.5, 4)]
     df = spark.createDataFrame(rows, "key double, value int").repartition(3)

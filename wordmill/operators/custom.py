@@ -79,6 +79,14 @@ def flat_map(
     return renamed.mapInPandas(expand, schema)
 
 
+def _run_starts(keys: pd.Series) -> np.ndarray:
+    """Positions where a new run of equal keys begins (NaN equals NaN)."""
+    prev = keys.shift()
+    change = ~(keys.eq(prev) | (keys.isna() & prev.isna()))
+    change.iloc[0] = True
+    return np.flatnonzero(change.to_numpy())
+
+
 def _key_runs(batches: Iterator[pd.DataFrame], key_col: str) -> Iterator[Tuple[int, Any, pd.DataFrame]]:
     """``(run, key, piece)`` for each run of equal keys in key-sorted batches.
 
@@ -91,10 +99,7 @@ def _key_runs(batches: Iterator[pd.DataFrame], key_col: str) -> Iterator[Tuple[i
         if batch.empty:
             continue
         keys = batch[key_col]
-        prev = keys.shift()
-        change = ~(keys.eq(prev) | (keys.isna() & prev.isna()))
-        change.iloc[0] = True
-        starts = np.flatnonzero(change.to_numpy())
+        starts = _run_starts(keys)
         ends = np.append(starts[1:], len(batch))
         for i, (lo, hi) in enumerate(zip(starts, ends)):
             key = keys.iloc[lo]
@@ -165,10 +170,7 @@ def _fold_sorted(frame: pd.DataFrame, key_col: str, value_col: str, fn) -> pd.Da
     """One row per run of equal keys in ``frame``, its values folded with ``fn``."""
     if isinstance(fn, np.ufunc):
         keys = frame[key_col]
-        prev = keys.shift()
-        change = ~(keys.eq(prev) | (keys.isna() & prev.isna()))
-        change.iloc[0] = True
-        starts = np.flatnonzero(change.to_numpy())
+        starts = _run_starts(keys)
         folded = fn.reduceat(frame[value_col].to_numpy(), starts)
         return pd.DataFrame({key_col: keys.iloc[starts].to_numpy(), value_col: folded})
     runs = [(key, piece) for _, key, piece in _key_runs(iter([frame]), key_col)]
