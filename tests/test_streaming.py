@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from wordmill.sinks import fs
@@ -116,8 +118,9 @@ def test_text_stream_reads_lines(spark, scratch):
     assert sorted(got) == ["the cat", "the dog"]
 
 
-def test_incremental_upserts_and_ignores_redelivery(spark, scratch):
-    job = IncrementalWordCount(spark, f"{scratch}/state")
+@pytest.mark.parametrize("compact_every", [1, 3])
+def test_incremental_upserts_and_ignores_redelivery(spark, scratch, compact_every):
+    job = IncrementalWordCount(spark, f"{scratch}/state", compact_every=compact_every)
     assert job.committed_version() == 0
     assert as_dict(job.totals()) == {}
     rows = [(1, "the cat"), (1, None), (2, "the dog"), (3, "a cat"), (3, "a cat")]
@@ -134,18 +137,33 @@ def test_incremental_upserts_and_ignores_redelivery(spark, scratch):
     assert sorted(r["file_id"] for r in job.counted_files().collect()) == [1, 2, 3]
 
 
-def test_incremental_resumes_from_last_commit(spark, scratch):
+@pytest.mark.parametrize("compact_every", [1, 3])
+def test_incremental_resumes_from_last_commit(spark, scratch, compact_every):
     state = f"{scratch}/state"
     df = spark.createDataFrame([(1, "x y"), (2, "y z")], "file_id bigint, line string")
-    IncrementalWordCount(spark, state).add_batch(df.where("file_id = 1"))
+    IncrementalWordCount(spark, state, compact_every=compact_every).add_batch(df.where("file_id = 1"))
     # An attempt that stopped before its commit leaves only an unnamed folder.
     fs.mkdirs(spark, f"{state}/v/0000000002-stopped/totals")
-    resumed = IncrementalWordCount(spark, state)
+    resumed = IncrementalWordCount(spark, state, compact_every=compact_every)
     assert resumed.committed_version() == 1
     resumed.add_batch(df)
     assert as_dict(resumed.totals()) == {"x": 1, "y": 2, "z": 1}
 
 
+def test_incremental_deltas_fold_into_full_totals(spark, scratch):
+    job = IncrementalWordCount(spark, f"{scratch}/state", compact_every=2)
+    seen = []
+    for i, group in enumerate([LINES[:3], LINES[3:5], LINES[5:7], LINES[7:], LINES[:4]]):
+        batch = spark.createDataFrame([(10 * i + j, v) for j, v in enumerate(group)], "file_id bigint, line string")
+        version = job.add_batch(batch)
+        seen += group
+        assert as_dict(job.totals()) == brute_force(seen)
+        manifest = job._manifest(version)
+        # Every second version holds full totals; the others add one delta to them.
+        assert len(manifest["deltas"]) == (0 if version % 2 == 0 else 1)
+        assert (manifest["base"] is None) == (version == 1)
+
+
 def test_delivery_batches_follow_modification_time(spark):
     files = spark.createDataFrame(
         [(1, "2026-03-05 10:00:00"), (2, "2026-01-01 00:00:00"), (3, "2026-03-31 23:59:59")],

@@ -2,9 +2,11 @@
 
 State lives in one folder:
 
-* ``v/<version>-<attempt>/totals`` — the per-word totals after that batch;
+* ``v/<version>-<attempt>/totals`` — the full per-word totals after that
+  batch, or ``.../delta`` — only that batch's counts (see ``compact_every``);
 * ``v/<version>-<attempt>/ledger`` — the ids of every file counted so far;
-* ``_versions/<version>`` — a small commit file naming the attempt folder.
+* ``_versions/<version>`` — a small commit file naming the attempt folder,
+  the last full totals and the deltas written since.
 
 Adding a batch reads the last committed version, drops the lines of files
 the ledger already holds (so a batch delivered again after a restart adds
@@ -29,13 +31,31 @@ from wordmill.sinks import fs
 
 
 class IncrementalWordCount:
-    """Durable per-word totals, updated one batch of whole files at a time."""
+    """Durable per-word totals, updated one batch of whole files at a time.
+
+    ``compact_every`` sets how totals are stored.  With 1 (the default) each
+    batch writes the full merged totals.  With ``k > 1`` a batch writes only
+    its own counts (a delta, proportional to the batch), and every k-th batch
+    folds the last full totals and the deltas since into new full totals;
+    :meth:`totals` adds the deltas on reading.  Either way the totals are
+    current after every batch; ``k`` trades write cost for read cost.
+    """
 
-    def __init__(self, spark: SparkSession, state_dir: str, file_col: str = "file_id", text_col: str = "line"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        file_col: str = "file_id",
+        text_col: str = "line",
+        compact_every: int = 1,
+    ):
+        if compact_every < 1:
+            raise ValueError("compact_every must be at least 1")
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.file_col = file_col
         self.text_col = text_col
+        self.compact_every = compact_every
 
     def _version_dir(self) -> str:
         return f"{self.state_dir}/_versions"
@@ -45,27 +65,39 @@ class IncrementalWordCount:
         names = [n for n in fs.list_names(self.spark, self._version_dir()) if n.isdigit()]
         return max((int(n) for n in names), default=0)
 
-    def _attempt_of(self, version: int) -> str:
-        manifest = fs.read_small_text(self.spark, f"{self._version_dir()}/{version:010d}")
-        return json.loads(manifest)["attempt"]
+    def _manifest(self, version: int) -> dict:
+        """``attempt`` (holds the ledger), ``base`` (full totals or null) and ``deltas``."""
+        if version == 0:
+            return {"attempt": None, "base": None, "deltas": []}
+        manifest = json.loads(fs.read_small_text(self.spark, f"{self._version_dir()}/{version:010d}"))
+        manifest.setdefault("base", f"{manifest['attempt']}/totals")
+        manifest.setdefault("deltas", [])
+        return manifest
+
+    def _totals_of(self, manifest: dict) -> DataFrame:
+        tables = [self.spark.read.parquet(p) for p in ([manifest["base"]] if manifest["base"] else [])]
+        tables += [self.spark.read.parquet(p) for p in manifest["deltas"]]
+        if not tables:
+            return self.spark.createDataFrame([], "word string, cnt bigint")
+        if len(tables) == 1:
+            return tables[0]
+        return counts.merge_counts(*tables)
 
     def totals(self) -> DataFrame:
         """``(word, cnt)`` as of the last committed batch."""
-        version = self.committed_version()
-        if version == 0:
-            return self.spark.createDataFrame([], "word string, cnt bigint")
-        return self.spark.read.parquet(f"{self._attempt_of(version)}/totals")
+        return self._totals_of(self._manifest(self.committed_version()))
 
     def counted_files(self) -> DataFrame:
         """Ids of all files whose lines are in the committed totals."""
-        version = self.committed_version()
-        if version == 0:
+        manifest = self._manifest(self.committed_version())
+        if manifest["attempt"] is None:
             return self.spark.createDataFrame([], f"{self.file_col} bigint")
-        return self.spark.read.parquet(f"{self._attempt_of(version)}/ledger")
+        return self.spark.read.parquet(f"{manifest['attempt']}/ledger")
 
     def add_batch(self, lines: DataFrame) -> int:
         """Count a batch of lines of whole files into the totals; returns the new version."""
         version = self.committed_version()
+        current = self._manifest(version)
         ledger = self.counted_files()
         # Only the batch's file ids meet the ledger: a small anti join, whose
         # result then filters the lines by a semi join that Spark broadcasts,
@@ -74,15 +106,20 @@ class IncrementalWordCount:
         batch_files = lines.select(self.file_col).distinct()
         fresh_files = batch_files.join(ledger, self.file_col, "left_anti")
         fresh = lines.select(self.file_col, self.text_col).join(fresh_files, self.file_col, "left_semi")
-        merged = counts.merge_counts(self.totals(), counts.word_count(fresh, self.text_col))
+        batch_counts = counts.word_count(fresh, self.text_col)
         new_ledger = ledger.unionByName(fresh_files).distinct()
         nxt = version + 1
-        attempt = f"{self.state_dir}/v/{nxt:010d}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(f"{attempt}/totals")
+        attempt = fs.qualify(self.spark, f"{self.state_dir}/v/{nxt:010d}-{uuid.uuid4().hex}")
+        if len(current["deltas"]) + 1 >= self.compact_every:
+            merged = counts.merge_counts(self._totals_of(current), batch_counts)
+            merged.write.mode("errorifexists").parquet(f"{attempt}/totals")
+            manifest = {"attempt": attempt, "base": f"{attempt}/totals", "deltas": []}
+        else:
+            batch_counts.write.mode("errorifexists").parquet(f"{attempt}/delta")
+            manifest = {"attempt": attempt, "base": current["base"], "deltas": current["deltas"] + [f"{attempt}/delta"]}
         new_ledger.write.mode("errorifexists").parquet(f"{attempt}/ledger")
         fs.mkdirs(self.spark, self._version_dir())
-        manifest = json.dumps({"attempt": fs.qualify(self.spark, attempt)})
-        if not fs.create_new(self.spark, f"{self._version_dir()}/{nxt:010d}", manifest):
+        if not fs.create_new(self.spark, f"{self._version_dir()}/{nxt:010d}", json.dumps(manifest)):
             raise RuntimeError(f"version {nxt} of {self.state_dir} was committed by another writer")
         return nxt
 
