@@ -13,6 +13,8 @@ from wordmill.plans import queries
 
 from oracle import assert_same_rows
 
+# Made-up lines for the tests, including a byte-order mark and replacement
+# characters standing in for damaged text.
 TOKEN_CASES = [
     (["b a b", "a c a"], [("a", 3), ("b", 2), ("c", 1)]),
     (["  a\tb\fc\rd\na  "], [("a", 2), ("b", 1), ("c", 1), ("d", 1)]),

@@ -40,6 +40,7 @@ def test_line_ends_bom_malformed_gzip(spark):
     d = tempfile.mkdtemp(prefix="wordmill-io-")
     _write(d, "a.txt", b"a b\r\nc\rd\n\ne")
     _write(d, "b.txt", b"\xef\xbb\xbfa a\n")
+    # Deliberately malformed UTF-8, made up for the test.
     _write(d, "c.txt", b"a\xff a\xfe\n")
     _write(d, "e.txt", b"")
     with gzip.open(os.path.join(d, "g.txt.gz"), "wb") as g:

@@ -41,6 +41,7 @@ def brute_force_lines(data: bytes) -> list[tuple[int, str]]:
 
 
 def random_file(rng: random.Random) -> bytes:
+    # Random made-up bytes, deliberately mixing malformed UTF-8 and every line end.
     pieces = [b"a", b"bc", b" ", b"\t", b"\r", b"\n", b"\r\n", b"\xff", b"\xe2\x82", "é".encode(), b"\x00", BOM]
     data = b"".join(rng.choice(pieces) for _ in range(rng.randint(0, 60)))
     return (BOM + data) if rng.random() < 0.3 else data
@@ -90,6 +91,7 @@ def test_reader_matches_brute_force_for_any_split(spark):
 
 def test_make_valid_utf8_matches_unicode_practice(spark):
     rng = random.Random(3)
+    # Made-up byte soup: valid, truncated and invalid UTF-8 sequences.
     alphabet = [b"a", b"\xff", b"\xc0", b"\xaf", b"\xe2", b"\x82", b"\xac", b"\xf0", b"\x9f", b"\x98",
                 b"\x80", b"\xed", b"\xa0", b"\xf4", b"\x90", b"\xef\xbb\xbf", b"\x00", b"\r\n"]
     samples = [b"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(400)]
