@@ -83,6 +83,20 @@ def test_changelog_sink_skips_replayed_batch(spark, scratch):
     assert as_dict(read_totals(spark, f"{scratch}/totals")) == {"a": 3, "b": 1}
 
 
+def test_changelog_ignores_a_crashed_attempt(spark, scratch):
+    from wordmill.streaming.word_count import TotalsChangelog
+
+    totals = f"{scratch}/totals"
+    sink = TotalsChangelog(totals)
+    sink(spark.createDataFrame([("a", 1)], "word string, cnt bigint"), 0)
+    # A micro-batch that died while writing leaves only its hidden attempt folder.
+    spark.createDataFrame([("a", 99)], "word string, cnt bigint").write.parquet(f"{totals}/_attempt-1-dead")
+    assert as_dict(read_totals(spark, totals)) == {"a": 1}
+    # Its replay publishes normally.
+    sink(spark.createDataFrame([("a", 2)], "word string, cnt bigint"), 1)
+    assert as_dict(read_totals(spark, totals)) == {"a": 2}
+
+
 def test_snapshot_bounds_what_totals_read(spark, scratch):
     from wordmill.streaming.word_count import TotalsChangelog, compact_totals
 
