@@ -49,7 +49,24 @@ def land_files(spark, folder, groups):
         df.coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_stream_totals_survive_restart(spark, scratch):
+ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@pytest.fixture(params=["default", "rocksdb"])
+def state_store(request, spark):
+    conf = ROCKSDB if request.param == "rocksdb" else {}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    yield request.param
+    for key in conf:
+        spark.conf.unset(key)
+
+
+def test_stream_totals_survive_restart(spark, scratch, state_store):
     landing, checkpoint, totals = f"{scratch}/in", f"{scratch}/ckpt", f"{scratch}/totals"
     groups = [LINES[:3], LINES[3:6], LINES[6:], LINES[:2]]
     land_files(spark, landing, groups[:3])

@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     # whole corpus; RocksDB keeps that state on local disk, not in the heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each micro-batch then uploads only the state rows it changed, not new
+    # snapshot files of the whole store.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
