@@ -75,15 +75,17 @@ def merge_count_files_job(runs: DataFrame, parts: DataFrame, output_dir: str, nu
     """Merge earlier runs' committed outputs into ``output_dir``.
 
     ``output_dir/counts`` receives the merged ``word<TAB>cnt`` lines in
-    ``num_files`` files, sorted by the word's UTF-8 bytes, and
+    ``num_files`` files, sorted by the word's UTF-8 bytes;
+    ``output_dir/merged`` (Parquet) the same rows with ``runs``, the number of
+    runs holding each word, which the text format has no room for; and
     ``output_dir/quarantine`` (Parquet) the invalid lines with run, part, line
     number and reason.  Runs that did not succeed and parts under
     ``_temporary`` are ignored.
 
     The part lines are de-duplicated and classified once, into a hidden
-    folder of the output; both results are read from it, so the costly
+    folder of the output; every result is derived from it, so the costly
     shuffle over all part lines runs once and a lost executor does not send
-    the second result back to the raw lines.  That folder is removed at the end.
+    a later step back to the raw lines.  That folder is removed at the end.
     """
     spark = runs.sparkSession
     output_dir = output_dir.rstrip("/")
@@ -93,7 +95,9 @@ def merge_count_files_job(runs: DataFrame, parts: DataFrame, output_dir: str, nu
     classified = audit.classify_part_lines(audit.committed_parts(runs, parts))
     classified.write.mode("errorifexists").parquet(classified_dir)
     lines = spark.read.parquet(classified_dir)
-    write_kv_text(audit.merge_classified(lines), f"{output_dir}/counts", "word", "cnt", num_files)
+    audit.merge_classified(lines).write.mode("errorifexists").parquet(f"{output_dir}/merged")
+    merged = spark.read.parquet(f"{output_dir}/merged")
+    write_kv_text(merged, f"{output_dir}/counts", "word", "cnt", num_files)
     audit.quarantine_classified(lines).write.mode("errorifexists").parquet(f"{output_dir}/quarantine")
     fs.remove_own_folder(spark, classified_dir)
     return output_dir

@@ -286,15 +286,16 @@ def validate_run_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_count_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the committed outputs of successful runs; writes counts and quarantine.
+    """Merge the committed outputs of successful runs; the merged rows as written.
 
-    The merged ``word<TAB>cnt`` lines and the quarantined lines go to a fresh
-    folder under the shared folder; the merged rows are returned.
+    The job writes ``word<TAB>cnt`` counts, the merged rows with ``runs`` and
+    the quarantined lines to a fresh folder under the shared folder; the
+    merged rows are read back from it rather than computed a second time.
     """
     runs = read_table(spark, tables_dir, "runs")
     parts = read_table(spark, tables_dir, "count_parts")
-    jobs.merge_count_files_job(runs, parts, new_scratch_dir(spark, "merged-counts"))
-    return audit.merge_count_files(runs, parts)
+    out = jobs.merge_count_files_job(runs, parts, new_scratch_dir(spark, "merged-counts"))
+    return spark.read.parquet(f"{out}/merged").select("word", "cnt", "runs")
 
 
 def recount_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
