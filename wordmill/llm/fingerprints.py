@@ -20,12 +20,11 @@ from pyspark.sql.window import Window
 # line breaks have parts to compare as well.
 PARAGRAPH = r"(?:[^\s]++[^\S\n]*+){1,16}+"
 CHECK = (1 << 24) - 1  # low bits of a digest that confirm the rest
-SLOTS = 16  # cells of each of a digest's three choices
-PLACES = (24, 28, 32)  # where a digest holds its three slots
+PLACES = (24, 28, 32)  # where a digest holds its three choices among 16 cells each
 GROUP = 36  # where it holds its group of cells
 PEELS = 12  # passes over a group's cells
 # Differing digests a group of cells separates with ease.
-PER_GROUP = 12
+PER_GROUP = 8
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -45,75 +44,85 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda part: _let(F.xxhash64(part), _checked)))
 
 
-def _toggled(cells: Callable[[int], Column], keys: Column) -> Column:
-    """Cells with ``keys`` taken in or out; ``cells`` gives those of each of the three choices."""
-    def row(choice: int, place: int) -> Column:
-        def toggle(cell: Column, slot: Column) -> Column:
-            return F.aggregate(keys, cell, lambda held, key: F.when(
-                F.shiftrightunsigned(key, place).bitwiseAND(SLOTS - 1) == slot, held.bitwiseXOR(key)).otherwise(held))
+def _cells(keys: Column) -> Column:
+    """The exclusive-or of the keys that choose each cell: 16 cells for each of the three choices.
 
-        return F.transform(cells(choice), toggle)
+    Keys are dealt by the upper half of their slot, then by the lower.
+    """
+    def dealt(keys: Column, place: int, body: Callable[[Column], Column]) -> Column:
+        patterns = F.lit([i << place for i in range(4)])
+        return F.transform(patterns, lambda slot: body(
+            F.filter(keys, lambda key: key.bitwiseAND(3 << place) == slot)))
 
-    return F.concat(*(row(choice, place) for choice, place in enumerate(PLACES)))
+    def choice(place: int) -> Column:
+        return F.flatten(dealt(keys, place + 2, lambda some: _let(some, lambda some: dealt(
+            some, place, lambda own: F.aggregate(own, F.lit(0).cast("long"), lambda held, key: held.bitwiseXOR(key))))))
 
+    return F.concat(*(choice(place) for place in PLACES))
 
-def sketch(keys: Column, groups: Column | int = 1) -> Column:
-    """Cells of a set of digests: an array for each of ``groups`` groups."""
-    def cells(group: Column) -> Column:
-        own = F.filter(keys, lambda key: F.shiftrightunsigned(key, GROUP) % groups == group)
-        return _let(own, lambda own: _toggled(lambda _: F.array_repeat(F.lit(0).cast("long"), SLOTS), own))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(groups) - 1 if isinstance(groups, int) else groups - 1), cells)
+def _subtracted(left: Column, right: Column) -> Column:
+    return F.zip_with(left, right, lambda x, y: x.bitwiseXOR(y))
 
 
 def _peeled(cells: Column) -> Column:
-    """``found``: how many digests a group of subtracted cells gives away; -1 if some stay hidden."""
+    """How many digests a group of subtracted cells gives away; -1 if some stay hidden."""
     def peel(state: Column, _: Column) -> Column:
         alone = F.array_distinct(F.filter(state["cells"], lambda cell: (cell != 0) & (cell == _checked(cell))))
-        return _let(alone, lambda keys: F.when(F.size(keys) == 0, state).otherwise(F.struct(
-            _toggled(lambda choice: F.slice(state["cells"], choice * SLOTS + 1, SLOTS), keys).alias("cells"),
-            (state["found"] + F.size(keys)).alias("found"))))
+        step = _let(alone, lambda keys: F.when(F.size(keys) == 0, F.struct(
+            state["cells"].alias("cells"), state["found"].alias("found"), F.lit(True).alias("over"))).otherwise(F.struct(
+                _subtracted(state["cells"], _cells(keys)).alias("cells"), (state["found"] + F.size(keys)).alias("found"),
+                F.lit(False).alias("over"))))
+        return F.when(state["over"], state).otherwise(step)
 
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"))
+    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"), F.lit(False).alias("over"))
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(PEELS)), start, peel,
         lambda end: F.when(F.exists(end["cells"], lambda cell: cell != 0), -1).otherwise(end["found"]))
 
 
+def sketch(text: Column) -> Column:
+    """``keys``, the digests of a text's paragraphs, and ``cells``, their smallest sketch."""
+    return _let(digests(text), lambda keys: F.struct(keys.alias("keys"), _cells(keys).alias("cells")))
+
+
 def differing(left: Column, right: Column) -> Column:
-    """Number of digests in one of two sets only, recovered from their sketches.
+    """Number of digests in one of two sketched texts only, recovered by peeling.
 
-    The first try has one group of cells; each failure gives way to more
-    than twice as many.  Null if even the largest cannot be solved, which
-    takes a collision of whole digests.
+    When the smallest sketches fail, the keys are dealt into groups of cells,
+    and into more than twice as many after each further failure.  Null if
+    even the largest fail, which takes two keys that differ in few bits.
     """
-    def attempt(sets: Column, groups: Column) -> Column:
-        subtracted = F.zip_with(
-            sketch(sets["left"], groups), sketch(sets["right"], groups),
-            lambda a, b: F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)))
-        found = F.transform(subtracted, _peeled)
+    def attempt(pair: Column, groups: Column) -> Column:
+        def own(side: str, group: Column) -> Column:
+            keys = F.filter(pair[side]["keys"], lambda key: F.shiftrightunsigned(key, GROUP) % groups == group)
+            return _let(keys, _cells)
+
+        found = F.transform(F.sequence(F.lit(0), groups - 1), lambda group: _let(
+            _subtracted(own("left", group), own("right", group)), _peeled))
         return _let(found, lambda found: F.when(F.exists(found, lambda n: n < 0), -1).otherwise(
             F.aggregate(found, F.lit(0), lambda total, n: total + n)))
 
-    def solve(sets: Column) -> Column:
-        enough = F.floor((F.size(sets["left"]) + F.size(sets["right"])) / PER_GROUP).cast("int")
-        sizes = F.array(F.lit(1), *(enough * 2 ** i + 2 ** (i + 1) - 1 for i in range(8)))
-        return F.aggregate(sizes, F.lit(-1), lambda found, groups: F.when(found >= 0, found).otherwise(attempt(sets, groups)))
+    def solve(pair: Column) -> Column:
+        enough = F.floor((F.size(pair["left"]["keys"]) + F.size(pair["right"]["keys"])) / PER_GROUP).cast("int")
+        sizes = F.array(*(enough * 2 ** i + 2 ** (i + 1) - 1 for i in range(8)))
+        first = _let(_subtracted(pair["left"]["cells"], pair["right"]["cells"]), _peeled)
+        return F.aggregate(sizes, first, lambda found, groups: F.when(found >= 0, found).otherwise(attempt(pair, groups)))
 
     found = _let(F.struct(left.alias("left"), right.alias("right")), solve)
     return F.nullif(found, F.lit(-1))
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Shared digests over all digests of two sets, 0 to 1; two empty sets are alike."""
-    both = F.size(left) + F.size(right)
+    """Shared digests over all digests of two sketched texts, 0 to 1; two empty texts are alike."""
+    both = F.size(left["keys"]) + F.size(right["keys"])
     return _let(differing(left, right), lambda n: F.when(both == 0, 1.0).otherwise((both - n) / (both + n)))
 
 
-def fingerprint(keys: Column) -> Column:
+def fingerprint(mark: Column) -> Column:
     """The smallest sketch as text: the number of digests and each cell in hexadecimal."""
-    cells = F.transform(sketch(keys)[0], lambda cell: F.lpad(F.hex(cell), 16, "0"))
-    return F.concat_ws("", F.lpad(F.hex(F.size(keys)), 8, "0"), cells)
+    cells = F.transform(mark["cells"], lambda cell: F.lpad(F.hex(cell), 16, "0"))
+    return F.concat_ws("", F.lpad(F.hex(F.size(mark["keys"])), 8, "0"), cells)
 
 
 def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
@@ -156,15 +165,15 @@ def edited_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ignored; an empty table gives no rows.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    pairs = with_next(texts.withColumn("keys", digests(F.col("text"))), "id", ["text", "keys"])
+    pairs = with_next(texts.withColumn("mark", sketch(F.col("text"))), "id", ["text", "mark"])
     size = F.length("text")
-    edited = F.concat(F.substring("text", F.lit(1), size - F.floor(size / 2).cast("int")),
-                      F.substring("next_text", F.lit(1), F.floor(size / 2).cast("int")))
-    versions = pairs.select("id", size.cast("long").alias("n_chars"), edited.alias("edited"), "keys", "next_keys")
-    keyed = versions.select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                            digests(F.col("edited")).alias("edited_keys"), "keys", "next_keys")
-    return keyed.select(
+    half = F.floor(size / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
+    versions = pairs.select("id", size.cast("long").alias("n_chars"), edited.alias("edited"), "mark", "next_mark")
+    marked = versions.select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "mark", "next_mark",
+                             sketch(F.col("edited")).alias("edited_mark"))
+    return marked.select(
         F.col("id").alias(id_col), "n_chars", "edited_sha256",
-        fingerprint(F.col("keys")).alias("fingerprint"), fingerprint(F.col("edited_keys")).alias("edited_fingerprint"),
-        likeness(F.col("keys"), F.col("edited_keys")).alias("near_edited"),
-        likeness(F.col("keys"), F.col("next_keys")).alias("near_next"))
+        fingerprint(F.col("mark")).alias("fingerprint"), fingerprint(F.col("edited_mark")).alias("edited_fingerprint"),
+        likeness(F.col("mark"), F.col("edited_mark")).alias("near_edited"),
+        likeness(F.col("mark"), F.col("next_mark")).alias("near_next"))
