@@ -7,9 +7,9 @@
    n texts proposes n - 1 pairs, not n squared.
 3. Pairs whose estimate is near enough are confirmed on the full sets, and
    connected components are built from the confirmed links.
-4. Buckets that still hold several components are compared across these, block
-   by block.  Within a component nothing is left to find, so no link between
-   different components is lost.
+4. Documents that share a pivot but are still in several components are
+   compared across these on their full sets, block by block.  Within a
+   component nothing is left to find, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -31,7 +30,8 @@ WORDS = MINIMA * FIELD_BITS // 64  # 64-bit words of a sketch
 # from five times that below the threshold.
 MARGIN = 0.3
 PIVOT_SHARE = 1000  # documents compared with one copy of a pivot's text
-BLOCK = 2000  # members of a bucket compared at once
+BLOCK = 1000  # documents with one pivot that are compared with as many others at once
+COLUMNS = 4096  # shingles counted at once
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
@@ -173,45 +173,88 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _across(members: DataFrame, floor: float) -> DataFrame:
-    """Pairs of different components within a bucket whose estimate is ``floor`` or more.
+def _bridges(ids: list, labels: list, blocks: list, sets: list[np.ndarray], percent: int) -> list[tuple]:
+    """Links that join different components among documents compared at once.
 
-    ``members`` has ``key``, ``id``, ``component``, ``sketch``, ``pivot`` and
-    ``blocks``, the number of blocks its bucket is cut into.
+    Shared shingles are counted exactly for all pairs of the first and last
+    block, by multiplying membership matrices a few thousand shingles at a
+    time.  One link is given for each join, not one for each similar pair.
     """
+    left, right = (np.flatnonzero(np.array(blocks) == block) for block in (min(blocks), max(blocks)))
+    _, component = np.unique(np.array(labels), return_inverse=True)
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.cumsum(times > 1) - 1  # only shingles of several documents count
+    owners, shingle = owners[times[shingle] > 1], number[shingle[times[shingle] > 1]]
+    order = np.argsort(shingle, kind="stable")
+    owners, shingle = owners[order], shingle[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, COLUMNS):
+        at = slice(*np.searchsorted(shingle, [first, first + COLUMNS]))
+        held = np.zeros((len(sets), COLUMNS), np.float32)
+        held[owners[at], shingle[at] - first] = 1
+        common += held[left] @ held[right].T
+    sizes = np.array([len(s) for s in sets])
+    alike = 100 * common >= percent * (sizes[left][:, None] + sizes[right] - common)
+    alike &= component[left][:, None] != component[right]
+    one, two = np.nonzero(alike)
+    _, first = np.unique(component[left[one]] * len(sets) + component[right[two]], return_index=True)
+    root, links = list(range(len(sets))), []
+
+    def top(x: int) -> int:
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        return x
+
+    for pair in first:
+        a, b = left[one[pair]], right[two[pair]]
+        x, y = top(component[a]), top(component[b])
+        if x != y:
+            root[x] = y
+            links.append((ids[a], ids[b]))
+    return links
+
+
+def _across(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Confirmed links between different components among documents with one pivot.
+
+    ``members`` has ``pivot``, ``id`` and ``component``.
+    """
+    several = members.groupBy("pivot").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
+    ).where("low != high").select("pivot", "blocks")
     own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))
-    dealt = members.withColumn("own", own).withColumn("other", other).select(
-        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "component", "pivot", "sketch")
-    columns = ("key", "i", "j")
-    kind = members.schema["id"].dataType.simpleString()
-
-    def near(frame: pd.DataFrame, i: int, j: int) -> pd.DataFrame:
-        left, right = frame[frame["own"] == i], frame[frame["own"] == j]
-        different = np.zeros((len(left), len(right)), np.int64)
-        one, two = (np.stack(side["sketch"]).astype(np.int64).view(np.uint64) for side in (left, right))
-        for word in range(WORDS):
-            x = one[:, word, None] ^ two[None, :, word]
-            x |= x >> np.uint64(1)
-            x |= x >> np.uint64(2)
-            different += np.bitwise_count(x & np.uint64(_LOW_BITS))
-        fits = (_similarity(MINIMA - different) >= floor) & (left["component"].to_numpy()[:, None] != right["component"].to_numpy())
-        a, b = (side["id"].to_numpy()[at] for side, at in zip((left, right), np.nonzero(fits)))
-        return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)}).drop_duplicates()
-
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for frame in frames:
-            frame = frame if rest is None else pd.concat([rest, frame])
-            if frame.empty:
-                continue
-            groups = [group for _, group in frame.groupby([*columns], sort=False)]
-            rest = groups.pop()  # may go on in the next batch
-            yield from (near(g, g["i"].iat[0], g["j"].iat[0]) for g in groups)
-        if rest is not None:
-            yield near(rest, rest["i"].iat[0], rest["j"].iat[0])
-
-    return dealt.repartition(*columns).sortWithinPartitions(*columns).mapInPandas(compare, f"a {kind}, b {kind}")
+    dealt = (
+        members.join(several, "pivot").withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "component")
+    ).checkpoint()
+    keys = ("pivot", "i", "j")
+    texts = dealt.join(docs, "id").repartition(*keys).sortWithinPartitions(*keys)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held = None, ([], [], [], [])
+
+        def links() -> pa.RecordBatch:
+            found = _bridges(*held, percent) if len(held[0]) > 1 else []
+            return pa.RecordBatch.from_arrays(
+                [pa.array([link[side] for link in found], id_type) for side in (0, 1)], names=["a", "b"])
+
+        for batch in text_slices(batches, "text"):
+            id_type = batch.column("id").type
+            for *key, own, id_, component, text in zip(
+                    *(batch.column(c).to_pylist() for c in (*keys, "own", "id", "component", "text"))):
+                if key != group:
+                    if group:
+                        yield links()
+                    group, held = key, ([], [], [], [])
+                for values, value in zip(held, (id_, component, own, shingles(text, size))):
+                    values.append(value)
+        if group:
+            yield links()
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return texts.select(*keys, "own", "id", "component", "text").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
 def group(docs: DataFrame, size: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -244,14 +287,10 @@ def group(docs: DataFrame, size: int = 5, percent: int = 75, id_col: str = "doc_
     found = components(links)
 
     # Buckets of two have had their only pair compared.
-    labelled = members.where("members > 2").join(found, F.col("id") == F.col("node"), "left").select(
-        "key", "id", "pivot", F.coalesce("component", "id").alias("component"))
-    several = labelled.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks")
-    ).where("low != high").select("key", "blocks")
-    across = _across(labelled.join(several, "key").join(sketches, "id"), floor).distinct().checkpoint()
-    if not across.isEmpty():
-        more = _confirmed(across, texts, size, percent)
+    labelled = members.where("members > 2").select("pivot", "id").distinct().join(
+        found, F.col("id") == F.col("node"), "left").select("pivot", "id", F.coalesce("component", "id").alias("component"))
+    more = _across(labelled, texts, size, percent).checkpoint()
+    if not more.isEmpty():
         found = components(links.union(more))
 
     owner = distinct.select("digest", F.col("id").alias("owner")).join(found, F.col("owner") == F.col("node"), "left")
