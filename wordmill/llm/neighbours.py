@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
 CENTROIDS = 8  # per half
-VISITED = 0.5  # share of all vectors that a query's cells hold, at least
+VISITED = 0.75  # share of all vectors that a query's cells hold, at least; less costs recall where vectors hardly cluster
 SAMPLE = 10_000  # vectors the codebooks are fitted to, about
 VECTOR_BLOCK, QUERY_BLOCK = 8192, 2048  # rows scored against each other at once
 
@@ -129,19 +129,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, centroids: int =
     ]
 
     def score(stored: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found, asked_by, scores = [], [], []
         if len(stored) and len(asking):
             stored = stored.drop_duplicates("id")
             ids, matrix = stored["id"].to_numpy(), np.stack(stored["vector"])
-            for query, vector, row in zip(asking["id"], asking["vector"], np.stack(asking["vector"]) @ matrix.T):
+            vectors = np.stack(asking["vector"])
+            for query, vector, row in zip(asking["id"].to_numpy(), vectors, vectors @ matrix.T):
                 row[ids == query] = -np.inf
                 least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
                 close = np.flatnonzero((row >= least - 1e-9 * abs(least)) if least > -np.inf else row > -np.inf)
                 # Summed row by row, so that equal vectors score exactly alike.
                 exact = (matrix[close] * vector).sum(axis=1)
                 best = np.lexsort((ids[close], -exact))[:k]
-                found.append(pd.DataFrame({"query_id": query, "id": ids[close][best], "score": exact[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []})
+                found.append(ids[close][best])
+                scores.append(exact[best])
+                asked_by.append(np.full(len(best), query))
+        columns = {"query_id": asked_by, "id": found, "score": scores}
+        return pd.DataFrame({name: np.concatenate(parts) if parts else [] for name, parts in columns.items()})
 
     keys = ("cell", "v", "q")
     scored = sides[0].groupBy(*keys).cogroup(sides[1].groupBy(*keys)).applyInPandas(
