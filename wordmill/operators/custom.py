@@ -57,7 +57,8 @@ def flat_map(
     integral = {n for c, n in zip(input_cols, inputs) if isinstance(df.schema[c].dataType, IntegralType)}
 
     def as_python(batch: pd.DataFrame, name: str) -> list:
-        # pandas holds an integer column with nulls as floats; give fn ints and None.
+        # Integers arrive as text: pandas would hold a column with nulls as
+        # floats, which changes values beyond 2**53.
         values = batch[name]
         if name in integral:
             return [None if pd.isna(v) else int(v) for v in values]
@@ -75,7 +76,8 @@ def flat_map(
         if rows:
             yield pd.DataFrame.from_records(rows, columns=names)
 
-    renamed = df.select(*[F.col(c).alias(n) for c, n in zip(input_cols, inputs)])
+    renamed = df.select(*[
+        (F.col(c).cast("string") if n in integral else F.col(c)).alias(n) for c, n in zip(input_cols, inputs)])
     return renamed.mapInPandas(expand, schema)
 
 
@@ -134,8 +136,9 @@ def reduce_groups(
     """Rows of ``fn(key, value_batches)`` for each distinct key.
 
     ``value_batches`` yields the key's values as pandas Series, every value
-    exactly once (repeats included) and in no set order.  Rows with a null
-    key are not grouped.
+    exactly once (repeats included) and in no set order.  Integers stay exact:
+    a batch with nulls is a nullable ``Int64`` Series.  Rows with a null key are
+    not grouped.
 
     The rows are shuffled by key and sorted within each partition; one Python
     task then walks its keys in order, so the cost per key is one call of
@@ -143,13 +146,20 @@ def reduce_groups(
     holding a large share of the data never has to fit in memory at once.
     """
     names = _field_names(schema)
+    integral = isinstance(df.schema[value_col].dataType, IntegralType)
+
+    def values_of(piece: pd.DataFrame) -> pd.Series:
+        values = piece[value_col]
+        if integral and piece["_null"].any():
+            return values.astype("Int64").mask(piece["_null"])
+        return values
 
     def reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list = []
         for _, group in groupby(_key_runs(batches, key_col), key=lambda piece: piece[0]):
             first = next(group)
             pieces = chain([first], group)
-            rows.extend(tuple(r) for r in fn(first[1], (piece[2][value_col] for piece in pieces)))
+            rows.extend(tuple(r) for r in fn(first[1], (values_of(piece[2]) for piece in pieces)))
             if len(rows) >= rows_per_batch:
                 yield pd.DataFrame.from_records(rows, columns=names)
                 rows = []
@@ -157,6 +167,10 @@ def reduce_groups(
             yield pd.DataFrame.from_records(rows, columns=names)
 
     present = df.select(key_col, value_col).where(F.col(key_col).isNotNull())
+    if integral:
+        present = present.select(
+            key_col, F.coalesce(value_col, F.lit(0).cast(df.schema[value_col].dataType)).alias(value_col),
+            F.col(value_col).isNull().alias("_null"))
     return _grouped_by_key(present, key_col).mapInPandas(reduce_partition, schema)
 
 

@@ -8,9 +8,11 @@ atomically through :func:`~wordmill.sinks.kvtext.write_kv_text`.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordmill.operators import audit, counts
 from wordmill.sinks import fs
@@ -86,18 +88,29 @@ def merge_count_files_job(runs: DataFrame, parts: DataFrame, output_dir: str, nu
     folder of the output; every result is derived from it, so the costly
     shuffle over all part lines runs once and a lost executor does not send
     a later step back to the raw lines.  That folder is removed at the end.
+
+    Everything is built in a hidden folder beside the output and appears with
+    one rename, so a failed merge can simply be run again.  A word that holds
+    a line break cannot be a text line; it is in ``merged``, and listed in
+    ``output_dir/unwritten`` (Parquet) instead of ``counts``.
     """
     spark = runs.sparkSession
     output_dir = output_dir.rstrip("/")
     if fs.exists(spark, output_dir):
         raise fs.OutputExistsError(output_dir)
-    classified_dir = f"{output_dir}/_classified"
+    parent, name = fs.parent_and_name(output_dir)
+    attempt = f"{parent}/_{name}.attempt-{uuid.uuid4().hex}"
+    classified_dir = f"{attempt}/_classified"
     classified = audit.classify_part_lines(audit.committed_parts(runs, parts))
     classified.write.mode("errorifexists").parquet(classified_dir)
     lines = spark.read.parquet(classified_dir)
-    audit.merge_classified(lines).write.mode("errorifexists").parquet(f"{output_dir}/merged")
-    merged = spark.read.parquet(f"{output_dir}/merged")
-    write_kv_text(merged, f"{output_dir}/counts", "word", "cnt", num_files)
-    audit.quarantine_classified(lines).write.mode("errorifexists").parquet(f"{output_dir}/quarantine")
+    audit.merge_classified(lines).write.mode("errorifexists").parquet(f"{attempt}/merged")
+    merged = spark.read.parquet(f"{attempt}/merged")
+    broken = F.col("word").rlike("[\r\n]")
+    write_kv_text(merged.where(~broken), f"{attempt}/counts", "word", "cnt", num_files)
+    merged.where(broken).withColumn("reason", F.lit("line break in word")).write.parquet(f"{attempt}/unwritten")
+    audit.quarantine_classified(lines).write.mode("errorifexists").parquet(f"{attempt}/quarantine")
     fs.remove_own_folder(spark, classified_dir)
+    if not fs.rename(spark, attempt, output_dir):
+        raise fs.OutputExistsError(output_dir)
     return output_dir

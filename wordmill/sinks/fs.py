@@ -7,6 +7,8 @@ Only metadata operations live here; data is always written by Spark tasks.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -42,10 +44,25 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move ``src`` to ``dst``; false when the file system refuses."""
-    fs, s = _fs_and_path(spark, src)
-    _, d = _fs_and_path(spark, dst)
-    return bool(fs.rename(s, d))
+    """Move ``src`` to ``dst``; false if ``dst`` exists, which then stays as it is."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+    try:
+        context.rename(hadoop.Path(qualify(spark, src)), hadoop.Path(qualify(spark, dst)), options)
+    except Exception as err:
+        if "FileAlreadyExists" in str(err) or exists(spark, dst):
+            return False
+        raise
+    return True
+
+
+def matched(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """Folders and files that ``path``, which may be a glob, names."""
+    fs, p = _fs_and_path(spark, path)
+    found = fs.globStatus(p) or []
+    named = [(bool(status.isDirectory()), str(status.getPath().toString())) for status in found]
+    return [name for is_dir, name in named if is_dir], [name for is_dir, name in named if not is_dir]
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -59,19 +76,22 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def create_new(spark: SparkSession, path: str, text: str = "") -> bool:
-    """Create ``path`` holding ``text`` unless it exists; true if this call made it."""
-    fs, p = _fs_and_path(spark, path)
-    try:
-        out = fs.create(p, False)
-    except Exception as err:  # the JVM raises FileAlreadyExistsException
-        if "FileAlreadyExists" in str(err) or fs.exists(p):
-            return False
-        raise
+    """Create ``path`` holding ``text`` unless it exists; true if this call made it.
+
+    The text is written under a hidden name first, so ``path`` never holds
+    part of it, wherever a writer stops.
+    """
+    parent, name = parent_and_name(path)
+    fs, draft = _fs_and_path(spark, f"{parent}/_{name}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    return True
+    if rename(spark, str(draft.toString()), path):
+        return True
+    fs.delete(draft, False)
+    return False
 
 
 def read_small_text(spark: SparkSession, path: str) -> str:

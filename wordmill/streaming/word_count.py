@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordmill.operators import counts
 from wordmill.sinks import fs
+from wordmill.sources.text import directly_in
 
 BATCH_PREFIX = "batch_id="
 # Snapshots of the totals live in a folder that the changelog reader skips.
@@ -41,6 +42,9 @@ class TotalsChangelog:
         spark = updates.sparkSession
         target = f"{self.totals_dir}/{BATCH_PREFIX}{batch_id}"
         if fs.exists(spark, target):
+            # A replay after a crash: Spark still needs the batch to run, so
+            # that its state is committed; the rows are published already.
+            updates.write.format("noop").mode("overwrite").save()
             return
         attempt = f"{self.totals_dir}/_attempt-{batch_id}-{uuid.uuid4().hex}"
         updates.select("word", "cnt").write.mode("errorifexists").parquet(attempt)
@@ -65,7 +69,11 @@ def read_line_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "text":
-        return reader.text(folder).withColumnRenamed("value", "line")
+        folders, _ = fs.matched(spark, folder)
+        if not folders:
+            return reader.text(folder).withColumnRenamed("value", "line")
+        lines = reader.option("recursiveFileLookup", "true").text(folder)
+        return lines.where(directly_in(folders)).select(F.col("value").alias("line"))
     schema = spark.read.format(fmt).load(folder).schema
     return reader.schema(schema).format(fmt).load(folder)
 
