@@ -92,7 +92,8 @@ def merge_count_files_job(runs: DataFrame, parts: DataFrame, output_dir: str, nu
     Everything is built in a hidden folder beside the output and appears with
     one rename, so a failed merge can simply be run again.  A word that holds
     a line break cannot be a text line; it is in ``merged``, and listed in
-    ``output_dir/unwritten`` (Parquet) instead of ``counts``.
+    ``output_dir/unwritten`` (Parquet, only if there are any) instead of
+    ``counts``.
     """
     spark = runs.sparkSession
     output_dir = output_dir.rstrip("/")
@@ -108,7 +109,9 @@ def merge_count_files_job(runs: DataFrame, parts: DataFrame, output_dir: str, nu
     merged = spark.read.parquet(f"{attempt}/merged")
     broken = F.col("word").rlike("[\r\n]")
     write_kv_text(merged.where(~broken), f"{attempt}/counts", "word", "cnt", num_files)
-    merged.where(broken).withColumn("reason", F.lit("line break in word")).write.parquet(f"{attempt}/unwritten")
+    unwritten = merged.where(broken).withColumn("reason", F.lit("line break in word"))
+    if not unwritten.isEmpty():
+        unwritten.write.parquet(f"{attempt}/unwritten")
     audit.quarantine_classified(lines).write.mode("errorifexists").parquet(f"{attempt}/quarantine")
     fs.remove_own_folder(spark, classified_dir)
     if not fs.rename(spark, attempt, output_dir):
