@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordmill.functions.tokens import TOKEN_PATTERN
 from wordmill.operators import audit, counts, custom, paths
 from wordmill.operators.tokens import token_pairs, tokenize
+from wordmill.operators.word_index import write_word_index
 from wordmill.plans import jobs
 from wordmill.session import new_scratch_dir, read_table, spread
 from wordmill.sinks.kvtext import read_kv_text, write_kv_text
@@ -166,6 +167,20 @@ def kv_sink_roundtrip(spark: SparkSession, tables_dir: str, num_files: int = ROU
     return read_kv_text(spark, out, "word", "cnt")
 
 
+WORD_INDEX_SQL = r"""
+SELECT word, file_id, count(*) AS cnt, min(byte_offset) AS first_offset, count(*) OVER (PARTITION BY word) AS files
+FROM (SELECT file_id, byte_offset, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word
+      FROM (SELECT DISTINCT file_id, byte_offset, line FROM text_lines))
+GROUP BY word, file_id
+"""
+
+
+def word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every word the files that hold it, how often and where first; stored as an index and read back."""
+    index = write_word_index(_lines(spark, tables_dir), new_scratch_dir(spark, "word-index"))
+    return spark.read.parquet(index)
+
+
 def lenient_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(file_id, text)``: every stored file's bytes decoded leniently as UTF-8."""
     return decode_blobs(read_table(spark, tables_dir, "file_blobs"), read_table(spark, tables_dir, "text_files"))

@@ -28,6 +28,9 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# How many partitions table reports deal their input into; see ``spread``.
+INPUT_PARTITIONS = "spark.wordmill.inputPartitions"
+
 
 def build_session(app_name: str = "wordmill", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` plus ``conf`` applied."""
@@ -68,14 +71,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster only when its scan is too coarse.
+    """``df`` in as many partitions as ``spark.wordmill.inputPartitions`` says.
 
-    A table stored as a single row group is read by one task.  Below the
-    session's default parallelism the rows are spread once; a table that is
-    already split finely is returned untouched, so large inputs pay no extra
-    shuffle.
+    A Parquet row group is read by one task, so a table stored as one large
+    row group keeps one task busy and the rest idle.  Set this for such
+    tables.  Unset, the default, rows stay where the scan puts them, which
+    saves a shuffle of the whole table.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

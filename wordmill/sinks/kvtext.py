@@ -16,6 +16,10 @@ UTF-8 bytes: ``repartitionByRange`` gives each part file a contiguous key
 range and ``sortWithinPartitions`` orders each file, so the lines ascend
 across files in name order, and the sort runs in parallel however many files
 are asked for.
+
+Text readers take U+FEFF at the start of a file for a byte-order mark and drop
+it.  A file whose first key starts with that character therefore gets a mark of
+its own in front, so that the key is read back whole.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from pyspark.sql import functions as F
 from wordmill.functions.kvlines import key_before_last_tab, value_after_last_tab
 from wordmill.sinks import fs
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def kv_lines(df: DataFrame, key_col: str, value_col: str) -> DataFrame:
     """One ``value`` string per row: ``key<TAB>value``.
@@ -73,7 +79,10 @@ def write_kv_text(
         .repartitionByRange(num_files, F.col(key_col))
         .sortWithinPartitions(F.col(key_col))
     )
-    kv_lines(ordered, key_col, value_col).write.mode("errorifexists").option("lineSep", "\n").text(attempt)
+    is_first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0  # of its file
+    mark = F.when(is_first & F.col("value").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+    lines = kv_lines(ordered, key_col, value_col).select(F.concat(mark, "value").alias("value"))
+    lines.write.mode("errorifexists").option("lineSep", "\n").text(attempt)
     if fs.exists(spark, output_dir) or not fs.rename(spark, attempt, output_dir):
         raise fs.OutputExistsError(output_dir)
     return output_dir

@@ -4,7 +4,7 @@ Raw bytes of small files that were never split into lines are kept as a
 binary column.  Decoding gunzips the files whose listing says ``gzip`` (in a
 vectorized pandas UDF, since Spark has no gunzip expression) and then decodes
 UTF-8 in the JVM, replacing each maximal ill-formed byte sequence with one
-U+FFFD.  Only the compressed rows travel to Python; the rest stay in the JVM.
+U+FFFD.  Only compressed content travels to Python; the rest stays in the JVM.
 """
 
 from __future__ import annotations
@@ -41,6 +41,6 @@ def decode_blobs(
     codecs = files.select(F.col(id_col), F.col("codec"))
     tagged = blobs.select(id_col, content_col).join(codecs, id_col, "left")
     is_gzip = F.coalesce(F.col("codec") == "gzip", F.lit(False))
-    unpacked = tagged.where(is_gzip).select(id_col, gunzip(F.col(content_col)).alias(content_col))
-    plain = tagged.where(~is_gzip).select(id_col, content_col)
-    return unpacked.unionAll(plain).select(id_col, lenient_utf8(content_col).alias(text_col))
+    unpacked = tagged.withColumn("unpacked", gunzip(F.when(is_gzip, F.col(content_col))))
+    plain = unpacked.select(id_col, F.coalesce("unpacked", content_col).alias(content_col))
+    return plain.select(id_col, lenient_utf8(content_col).alias(text_col))

@@ -4,14 +4,15 @@ State lives in one folder:
 
 * ``v/<version>-<attempt>/totals`` — the full per-word totals after that
   batch, or ``.../delta`` — only that batch's counts (see ``compact_every``);
-* ``v/<version>-<attempt>/ledger`` — the ids of every file counted so far;
-* ``_versions/<version>`` — a small commit file naming the attempt folder,
-  the last full totals and the deltas written since.
+* ``v/<version>-<attempt>/files`` — the ids of the files that batch added, or
+  ``.../ledger`` — of every file counted so far;
+* ``_versions/<version>`` — a small commit file naming the last full totals and
+  ledger and what was written since.
 
 Adding a batch reads the last committed version, drops the lines of files
 the ledger already holds (so a batch delivered again after a restart adds
 nothing), counts the rest, upserts the counts into the totals (a merge by
-word: union and sum), and writes the new totals and ledger to a fresh attempt
+word: union and sum), and writes totals and file ids to a fresh attempt
 folder.  Only then is the version committed, by creating its commit file,
 which fails if it exists.  A stop at any point before that leaves the last
 committed version untouched; the next run counts the batch again from it.
@@ -35,8 +36,8 @@ class IncrementalWordCount:
 
     ``compact_every`` sets how totals are stored.  With 1 (the default) each
     batch writes the full merged totals.  With ``k > 1`` a batch writes only
-    its own counts (a delta, proportional to the batch), and every k-th batch
-    folds the last full totals and the deltas since into new full totals;
+    its own counts and file ids (proportional to the batch), and every k-th
+    batch folds them and the last full totals into new full totals;
     :meth:`totals` adds the deltas on reading.  Either way the totals are
     current after every batch; ``k`` trades write cost for read cost.
     """
@@ -66,12 +67,10 @@ class IncrementalWordCount:
         return max((int(n) for n in names), default=0)
 
     def _manifest(self, version: int) -> dict:
-        """``attempt`` (holds the ledger), ``base`` (full totals or null) and ``deltas``."""
+        """``base`` (full totals or null), ``deltas`` and ``files`` (folders of counted ids)."""
         if version == 0:
-            return {"attempt": None, "base": None, "deltas": []}
+            return {"base": None, "deltas": [], "files": []}
         manifest = json.loads(fs.read_small_text(self.spark, f"{self._version_dir()}/{version:010d}"))
-        manifest.setdefault("base", f"{manifest['attempt']}/totals")
-        manifest.setdefault("deltas", [])
         return manifest
 
     def _totals_of(self, manifest: dict) -> DataFrame:
@@ -89,35 +88,33 @@ class IncrementalWordCount:
 
     def counted_files(self) -> DataFrame:
         """Ids of all files whose lines are in the committed totals."""
-        manifest = self._manifest(self.committed_version())
-        if manifest["attempt"] is None:
-            return self.spark.createDataFrame([], f"{self.file_col} bigint")
-        return self.spark.read.parquet(f"{manifest['attempt']}/ledger")
+        folders = self._manifest(self.committed_version())["files"]
+        return self.spark.read.parquet(*folders) if folders else self.spark.createDataFrame([], f"{self.file_col} bigint")
 
     def add_batch(self, lines: DataFrame) -> int:
         """Count a batch of lines of whole files into the totals; returns the new version."""
         version = self.committed_version()
         current = self._manifest(version)
-        ledger = self.counted_files()
+        nxt = version + 1
+        attempt = fs.qualify(self.spark, f"{self.state_dir}/v/{nxt:010d}-{uuid.uuid4().hex}")
         # Only the batch's file ids meet the ledger: a small anti join, whose
         # result then filters the lines by a semi join that Spark broadcasts,
         # so the text is never shuffled by file (one file may hold a large
         # share of the lines).
-        batch_files = lines.select(self.file_col).distinct()
-        fresh_files = batch_files.join(ledger, self.file_col, "left_anti")
+        ledger, files = self.counted_files(), f"{attempt}/files"
+        lines.select(self.file_col).distinct().join(ledger, self.file_col, "left_anti").write.parquet(files)
+        fresh_files = self.spark.read.parquet(files)
         fresh = lines.select(self.file_col, self.text_col).join(fresh_files, self.file_col, "left_semi")
         batch_counts = counts.word_count(fresh, self.text_col)
-        new_ledger = ledger.unionByName(fresh_files).distinct()
-        nxt = version + 1
-        attempt = fs.qualify(self.spark, f"{self.state_dir}/v/{nxt:010d}-{uuid.uuid4().hex}")
         if len(current["deltas"]) + 1 >= self.compact_every:
             merged = counts.merge_counts(self._totals_of(current), batch_counts)
             merged.write.mode("errorifexists").parquet(f"{attempt}/totals")
-            manifest = {"attempt": attempt, "base": f"{attempt}/totals", "deltas": []}
+            ledger.unionByName(fresh_files).write.parquet(f"{attempt}/ledger")
+            manifest = {"base": f"{attempt}/totals", "deltas": [], "files": [f"{attempt}/ledger"]}
         else:
             batch_counts.write.mode("errorifexists").parquet(f"{attempt}/delta")
-            manifest = {"attempt": attempt, "base": current["base"], "deltas": current["deltas"] + [f"{attempt}/delta"]}
-        new_ledger.write.mode("errorifexists").parquet(f"{attempt}/ledger")
+            manifest = {"base": current["base"], "deltas": [*current["deltas"], f"{attempt}/delta"],
+                        "files": [*current["files"], files]}
         fs.mkdirs(self.spark, self._version_dir())
         if not fs.create_new(self.spark, f"{self._version_dir()}/{nxt:010d}", json.dumps(manifest)):
             raise RuntimeError(f"version {nxt} of {self.state_dir} was committed by another writer")

@@ -16,6 +16,7 @@ micro-batch that touched it.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ BATCH_PREFIX = "batch_id="
 # Snapshots of the totals live in a folder that the changelog reader skips.
 SNAPSHOT_DIR = "_snapshots"
 SNAPSHOT_PREFIX = "upto="
+OWNER_FILE = "_query"  # holds the id of the query that publishes here
 
 
 class TotalsChangelog:
@@ -96,8 +98,18 @@ def start_word_count_stream(
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
     ``{"processingTime": "10 seconds"}`` or ``{"availableNow": True}``).
     Restarting with the same ``checkpoint_dir`` and ``totals_dir`` resumes
-    without counting any row twice.
+    without counting any row twice.  Totals that another query published, such
+    as one whose checkpoint is gone, are refused.
     """
+    spark, totals_dir = lines.sparkSession, totals_dir.rstrip("/")
+    owner, metadata = f"{totals_dir}/{OWNER_FILE}", f"{checkpoint_dir.rstrip('/')}/metadata"
+    query_id = json.loads(fs.read_small_text(spark, metadata))["id"] if fs.exists(spark, metadata) else None
+    if fs.exists(spark, owner):
+        foreign = fs.read_small_text(spark, owner) != query_id
+    else:
+        foreign = query_id is None and bool(_published_batches(spark, totals_dir))
+    if foreign:
+        raise ValueError(f"{totals_dir} holds the totals of another query than {checkpoint_dir}; give a new folder")
     writer = (
         running_word_counts(lines, text_col)
         .writeStream.outputMode("update")
@@ -108,7 +120,9 @@ def start_word_count_stream(
         writer = writer.trigger(**trigger)
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    query = writer.start()
+    fs.create_new(spark, owner, str(query.id))
+    return query
 
 
 def _published_batches(spark: SparkSession, totals_dir: str) -> list[int]:
