@@ -31,6 +31,7 @@ WORDS = MINIMA * FIELD_BITS // 64  # 64-bit words of a sketch
 MARGIN = 0.3
 PIVOT_SHARE = 1000  # documents compared with one copy of a pivot's text
 BLOCK = 1000  # documents with one pivot that are compared with as many others at once
+BLOCK_SHINGLES = 2_000_000  # shingles these hold together, about, so that long texts come in smaller blocks
 COLUMNS = 4096  # shingles counted at once
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -218,10 +219,11 @@ def _bridges(ids: list, labels: list, blocks: list, sets: list[np.ndarray], perc
 def _across(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Confirmed links between different components among documents with one pivot.
 
-    ``members`` has ``pivot``, ``id`` and ``component``.
+    ``members`` has ``pivot``, ``id``, ``n`` shingles and ``component``.
     """
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int")
     several = members.groupBy("pivot").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")
+        F.min("component").alias("low"), F.max("component").alias("high"), blocks.alias("blocks")
     ).where("low != high").select("pivot", "blocks")
     own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
     dealt = (
@@ -269,10 +271,10 @@ def group(docs: DataFrame, size: int = 5, percent: int = 75, id_col: str = "doc_
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = saved(_sketched(texts, size), "shingles")
     # Equal sets need no comparison: one document stands for all of them.
-    first = F.min(F.struct("id", "bands", "sketch")).alias("first")
+    first = F.min(F.struct("id", "n", "bands", "sketch")).alias("first")
     distinct = rows.where("n > 0 and id is not null").groupBy("digest").agg(first).select("digest", "first.*").checkpoint()
 
-    placed = distinct.select("id", F.explode("bands").alias("key"))
+    placed = distinct.select("id", "n", F.explode("bands").alias("key"))
     buckets = placed.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("members")).where("members > 1")
     members = placed.join(buckets, "key").checkpoint()
 
@@ -287,8 +289,8 @@ def group(docs: DataFrame, size: int = 5, percent: int = 75, id_col: str = "doc_
     found = components(links)
 
     # Buckets of two have had their only pair compared.
-    labelled = members.where("members > 2").select("pivot", "id").distinct().join(
-        found, F.col("id") == F.col("node"), "left").select("pivot", "id", F.coalesce("component", "id").alias("component"))
+    labelled = members.where("members > 2").select("pivot", "id", "n").distinct().join(
+        found, F.col("id") == F.col("node"), "left").select("pivot", "id", "n", F.coalesce("component", "id").alias("component"))
     more = _across(labelled, texts, size, percent).checkpoint()
     if not more.isEmpty():
         found = components(links.union(more))
