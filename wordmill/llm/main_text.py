@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,9 +36,11 @@ FURNITURE_WORDS = frozenset(
     "kommentare disqus reply replies cookie cookies consent notice alert popup modal overlay newsletter subscribe signup "
     "login search share sharing social toolbar pagination pager complementary contentinfo copyright disclaimer".split())
 
+# An unfinished tag runs to the page's end; one with an odd quote ends at the next ">".
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(RAW_TAGS) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(" + "|".join(RAW_TAGS) + r")\b[^>]*+(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?=>|\Z)|[^>]*+)(?:>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)", re.S | re.I)
 _LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|\b(hidden)\b|aria-hidden\s*=\s*[\"']?(true)", re.I)
 
 
@@ -63,6 +66,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     parts: list[str] = []
     linked = 0
     open_tags: list[tuple[str, bool]] = []  # tags and whether they are furniture
+    open_names: Counter[str] = Counter()
     furniture = article = link = 0
 
     def finish() -> None:
@@ -95,13 +99,16 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         if not token[2]:
             if tag in ("p", "li", "option") and open_tags and open_tags[-1][0] == tag:
                 furniture -= open_tags.pop()[1]
+                open_names[tag] -= 1
             own = _is_furniture(tag, token[4], article > 0)
             open_tags.append((tag, own))
+            open_names[tag] += 1
             furniture += own
             article += tag in ("article", "main")
-        elif any(name == tag for name, _ in open_tags):
+        elif open_names[tag]:
             while True:
                 name, own = open_tags.pop()
+                open_names[name] -= 1
                 furniture -= own
                 article -= name in ("article", "main")
                 if name == tag:

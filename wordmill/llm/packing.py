@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,6 +32,9 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # The same for text without white space runs; without the look-ahead the
 # splitter needs no backtracking.
 SPLIT_SINGLE = SPLIT.replace(r"|\s+(?!\S)", "")
+LONG_RUN = 10_000  # characters
+# A run of what the splitter calls white space.
+WHITE_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,}+")
 
 
 @lru_cache(maxsize=2)
@@ -47,11 +51,25 @@ def _encoders(ranks_file: str):
 
 def encoder(tokenizer_dir: str):
     """Text to ids of the byte-level vocabulary; special tokens are plain text."""
-    import re
-
     runs, single = _encoders(os.path.join(tokenizer_dir, f"{VOCABULARY}.tiktoken"))
     has_run = re.compile(r"\s\s").search
-    return lambda text: (runs if has_run(text) else single)(text)
+
+    def encode(text: str) -> list[int]:
+        if not has_run(text):
+            return single(text)
+        if len(text) < LONG_RUN:
+            return runs(text)
+        # The look-ahead's memory grows with a run, so long runs are cut off first.
+        ids, at = [], 0
+        for run in WHITE_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            if end - run.start() >= LONG_RUN:
+                ids += runs(text[at: run.start()])
+                ids += single(text[run.start(): end])
+                at = end
+        return ids + runs(text[at:])
+
+    return encode
 
 
 def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = 1024,

@@ -23,8 +23,9 @@ ROUNDS = 8
 DAYS_FROM, DAYS = date(1900, 1, 1), 73_049  # 1900 to 2099
 KINDS = ("card", "ip", "date", "phone", "email")
 
+# Of a longer run before an "@", the last 64 characters are the local part.
 _FOUND = re.compile(
-    r"(?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
+    r"(?P<email>[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)"
     r"|(?<![\w-])(?P<date>\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?![\w-])"
     r"|(?<![\w-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"

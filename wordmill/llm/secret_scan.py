@@ -63,8 +63,12 @@ def _unit_cost(unit: str, words: dict[str, int]) -> float | None:
     return min(costs, default=None)
 
 
-def guess_digits(value: str, words: tuple[str, ...] = COMMON_WORDS) -> float:
-    """Decimal digits of the number of guesses that find ``value``: the least over all its segmentations."""
+def guess_digits(value: str, words: tuple[str, ...] = COMMON_WORDS, enough: float = float("inf")) -> float:
+    """Decimal digits of the number of guesses that find ``value``: the least over all its segmentations.
+
+    Counting stops once every way to go on costs ``enough`` already, which
+    keeps very long values cheap; the result is then at least that.
+    """
     ranks = {word: i for i, word in enumerate(words, 1)}
     least = [0.0]
     for end in range(1, len(value) + 1):
@@ -75,13 +79,15 @@ def guess_digits(value: str, words: tuple[str, ...] = COMMON_WORDS) -> float:
             if cost is not None:
                 best = min(best, least[start] + cost)
         least.append(best)
+        if best >= enough and min(least[-LONGEST_UNIT:]) >= enough:
+            break
     return least[-1]
 
 
 @lru_cache(maxsize=4096)
 def _hard(value: str, least: float) -> bool:
     """A value is hard if it is also no plain word, which prose has in such places."""
-    return not value.isalpha() and guess_digits(value) >= least
+    return not value.isalpha() and guess_digits(value, enough=least) >= least
 
 
 def find_secrets(text: str | None, least: float = HARD) -> list[tuple[str, int, int]]:
@@ -94,10 +100,12 @@ def find_secrets(text: str | None, least: float = HARD) -> list[tuple[str, int,
     low = text.lower()
     if any(hint in low for hint in HINTS):
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
-        taken = sorted((start, end) for start, _, end in found)
+        taken = bytearray(len(text))
+        for start, _, end in found:
+            taken[start:end] = b"\1" * (end - start)
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            if not any(a < end and start < b for a, b in taken) and _hard(text[start:end], least):
+            if 1 not in taken[start:end] and _hard(text[start:end], least):
                 found.append((start, 3, end))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
