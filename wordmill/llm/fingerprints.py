@@ -92,16 +92,32 @@ def differing(left: Column, right: Column) -> Column:
     When the smallest sketches fail, the keys are dealt into groups of cells,
     and into more than twice as many after each further failure.  Null if
     even the largest fail, which takes two keys that differ in few bits.
+    Pass columns that hold sketches: Spark's analyzer refuses expressions as
+    deeply nested as this one with :func:`sketch` inside.
     """
     def attempt(pair: Column, groups: Column) -> Column:
-        def own(side: str, group: Column) -> Column:
-            keys = F.filter(pair[side]["keys"], lambda key: F.shiftrightunsigned(key, GROUP) % groups == group)
-            return _let(keys, _cells)
-
-        found = F.transform(F.sequence(F.lit(0), groups - 1), lambda group: _let(
-            _subtracted(own("left", group), own("right", group)), _peeled))
-        return _let(found, lambda found: F.when(F.exists(found, lambda n: n < 0), -1).otherwise(
-            F.aggregate(found, F.lit(0), lambda total, n: total + n)))
+        # Dealt into about as many parts as each part has groups, then into these,
+        # so that a long text's keys are not read once for every group.
+        width = F.ceil(F.sqrt(groups)).cast("int")
+
+        def group_of(key: Column) -> Column:
+            return F.shiftrightunsigned(key, GROUP) % groups
+
+        def part_of(side: str, part: Column) -> Column:
+            return F.filter(pair[side]["keys"], lambda key: (group_of(key) / width).cast("int") == part).alias(side)
+
+        def groups_in(part: Column) -> Column:
+            return F.sequence(part * width, F.least((part + 1) * width, groups) - 1)
+
+        def own(keys: Column, group: Column) -> Column:
+            return _let(F.filter(keys, lambda key: group_of(key) == group), _cells)
+
+        parts = F.sequence(F.lit(0), ((groups - 1) / width).cast("int"))
+        found = F.flatten(F.transform(parts, lambda part: _let(
+            F.struct(part_of("left", part), part_of("right", part)), lambda keys: F.transform(
+                groups_in(part), lambda group: _let(
+                    _subtracted(own(keys["left"], group), own(keys["right"], group)), _peeled)))))
+        return F.aggregate(found, F.lit(0), lambda total, n: F.when((total < 0) | (n < 0), -1).otherwise(total + n))
 
     def solve(pair: Column) -> Column:
         enough = F.floor((F.size(pair["left"]["keys"]) + F.size(pair["right"]["keys"])) / PER_GROUP).cast("int")
