@@ -219,16 +219,30 @@ def _bridges(ids: list, labels: list, blocks: list, sets: list[np.ndarray], perc
 def _across(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Confirmed links between different components among documents with one pivot.
 
-    ``members`` has ``pivot``, ``id``, ``n`` shingles and ``component``.
+    ``members`` has ``pivot``, ``id``, ``n`` shingles and ``component``.  A
+    pivot's largest component is compared with the rest only, never with
+    itself, so a few strangers in a huge family cost one pass over it.
     """
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int")
-    several = members.groupBy("pivot").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), blocks.alias("blocks")
-    ).where("low != high").select("pivot", "blocks")
-    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    def blocks(number: str, n: str) -> Column:
+        return F.ceil(F.greatest(F.col(number) / BLOCK, F.col(n) / BLOCK_SHINGLES)).cast("int")
+
+    sizes = members.groupBy("pivot", "component").agg(F.count("*").alias("number"), F.sum("n").alias("n"))
+    several = (
+        sizes.groupBy("pivot").agg(
+            F.count("*").alias("components"), F.sum("number").alias("number"), F.sum("n").alias("n"),
+            F.max(F.struct("n", "number", "component")).alias("main"))
+        .where("components > 1").withColumn("others", F.col("number") - F.col("main.number"))
+        .withColumn("others_n", F.col("n") - F.col("main.n"))
+        # The rest comes in blocks from 0, the main component in those after; what fits one block stays together.
+        .select("pivot", F.col("main.component").alias("main"), blocks("others", "others_n").alias("rest"),
+                F.when(blocks("number", "n") > 1, blocks("main.number", "main.n")).otherwise(0).alias("more"))
+    )
+    place, in_main = F.xxhash64("id"), (F.col("component") == F.col("main")) & (F.col("more") > 0)
+    own = F.when(in_main, F.col("rest") + F.pmod(place, F.greatest("more", F.lit(1)))).otherwise(F.pmod(place, "rest"))
+    last = F.when(in_main, F.col("rest")).otherwise(F.col("rest") + F.col("more")) - 1
     dealt = (
-        members.join(several, "pivot").withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.join(several, "pivot").withColumn("own", own.cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
         .select("pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "component")
     ).checkpoint()
     keys = ("pivot", "i", "j")
