@@ -3,7 +3,11 @@
 Markup is stripped, one text block a line.  Each line weighs as much as it
 holds running text; menus, adverts and other page furniture weigh nothing.
 Weights are summed over a sliding window.  The text begins where the sum
-surges and ends where it dives, and the heaviest such stretch is kept.
+surges and ends where it dives.  Stretches with nothing but furniture between
+them are one, and the heaviest is kept.
+
+An ``<article>`` or ``<main>`` is a text of its own, apart from what surrounds
+it.  Its lines weigh more, but a teaser loses against a longer text around it.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from wordmill.llm.common import text_slices, with_fields
 
 WINDOW = 3  # lines of a block
 SURGE = 40  # characters of running text in a window at which text begins
+ARTICLE = 3  # times that a character in an article counts
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody "
@@ -56,24 +61,26 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         for found in _LABELS.findall(attributes))
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """Text blocks in page order: ``(text, weight, inside an article)``.
+def page_lines(page: str) -> list[tuple[str, int, int]]:
+    """Text blocks in page order: ``(text, weight, number of its article)``.
 
     The weight is the number of characters, outside links unless within an
-    article, and 0 for furniture.
+    article, and 0 for furniture.  Articles count from 1, nested ones with the
+    outermost; 0 is outside.
     """
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
     linked = 0
     open_tags: list[tuple[str, bool]] = []  # tags and whether they are furniture
     open_names: Counter[str] = Counter()
-    furniture = article = link = 0
+    furniture = article = articles = link = 0
 
     def finish() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, 0 if furniture else len(text) if article else max(0, len(text) - linked), article > 0))
+            lines.append((text, 0 if furniture else len(text) if article else max(0, len(text) - linked),
+                          articles if article else 0))
         parts.clear()
         linked = 0
 
@@ -104,7 +111,9 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             open_tags.append((tag, own))
             open_names[tag] += 1
             furniture += own
-            article += tag in ("article", "main")
+            if tag in ("article", "main"):
+                articles += not article
+                article += 1
         elif open_names[tag]:
             while True:
                 name, own = open_tags.pop()
@@ -118,27 +127,43 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
     return lines
 
 
-def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str:
-    """The page's main text, blocks joined by a blank line; empty if there is none."""
-    if not page:
-        return ""
-    lines = page_lines(page)
-    if any(inside and weight for _, weight, inside in lines):
-        # The page says where its article is: nothing else has weight there.
-        lines = [(text, weight if inside else 0, inside) for text, weight, inside in lines]
-        surge = 1
+def _heaviest(lines: list[tuple[str, int, int]], window: int, surge: int) -> tuple[int, list[tuple[str, int, int]]]:
+    """The heaviest stretch from a surge of the window sums to their dive, with its weight."""
     weights = [weight for _, weight, _ in lines]
     sums = [sum(weights[i: i + window]) for i in range(len(weights))]
-    best, best_weight, start = (0, 0), 0, None
+    stretches: list[tuple[int, int]] = []
+    start = None
     for i in range(len(lines) + 1):
         if start is None:
             if i < len(lines) and sums[i] >= surge and weights[i]:
                 start = i
-        elif i == len(lines) or not sums[i] and surge > 1:
-            if (held := sum(weights[start:i])) > best_weight:
-                best, best_weight = (start, i), held
+                if stretches and not any(weights[stretches[-1][1]: i]):
+                    start = stretches.pop()[0]  # only furniture lies between
+        elif i == len(lines) or not sums[i]:
+            stretches.append((start, i))
             start = None
-    return "\n\n".join(text for text, weight, _ in lines[slice(*best)] if weight)
+    held = [sum(weights[a:b]) for a, b in stretches]
+    if not held:
+        return 0, []
+    best = held.index(max(held))
+    return held[best], lines[slice(*stretches[best])]
+
+
+def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str:
+    """The page's main text, blocks joined by a blank line; empty if there is none."""
+    if not page:
+        return ""
+    lines = page_lines(page)
+    around, found = _heaviest([line for line in lines if not line[2]], window, surge)
+    # The extra weight lets an article of a few words surge too.
+    inside = [(text, weight and ARTICLE * weight + surge, number) for text, weight, number in lines if number]
+    articles: Counter[int] = Counter()
+    for _, weight, number in inside:
+        articles[number] += weight
+    # Many teasers don't add up to a main text, so each article competes alone.
+    if max(articles.values(), default=0) > around:
+        found = _heaviest(inside, window, surge)[1]
+    return "\n\n".join(text for text, weight, _ in found if weight)
 
 
 def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:
