@@ -31,6 +31,7 @@ SPANS = ArrayType(StructType().add("kind", StringType()).add("start", IntegerTyp
 CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:api|access|private)[_-]?key|credentials?|bearer)\b["']?"""
     r"""(?:\x20*(?::|=>?)\x20*|\x20+is\x20+)(?:"([^"\n]{6,128})"|'([^'\n]{6,128})'|([^\s"'<>]{6,}))""", re.I | re.A)
+CLOSING = ".,;:)]}"  # follows a value in prose or code
 HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "bearer")
 
 # Common password words, most used first.
@@ -91,7 +92,10 @@ def _hard(value: str, least: float) -> bool:
 
 
 def find_secrets(text: str | None, least: float = HARD) -> list[tuple[str, int, int]]:
-    """``(kind, start, end)`` by start, then kind; code points, end exclusive."""
+    """``(kind, start, end)`` by start, then kind; code points, end exclusive.
+
+    A value that goes on where a pattern stopped is also reported as a whole.
+    """
     if not text:
         return []
     found = [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
@@ -105,7 +109,13 @@ def find_secrets(text: str | None, least: float = HARD) -> list[tuple[str, int,
             taken[start:end] = b"\1" * (end - start)
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            if 1 not in taken[start:end] and _hard(text[start:end], least):
+            if 1 in taken[start:end]:
+                # The pattern took it for a credential, so the rest is one too, however easy.
+                last = end if m.lastindex < 3 else start + len(text[start:end].rstrip(CLOSING))
+                secret = 0 in taken[start:last]
+            else:
+                secret = _hard(text[start:end], least)
+            if secret:
                 found.append((start, 3, end))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
