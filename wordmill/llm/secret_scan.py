@@ -4,21 +4,23 @@ Patterns find assignments to credential names, access key ids and long
 hexadecimal runs.  Values in other credential contexts (``pwd: ...``,
 ``passphrase is "..."``) are scored: a dynamic program splits the value into
 words, dates, repeats, keyboard walks and brute-force spans so that the product
-of their guesses is least.  Hard values are reported.
+of their guesses is least.  Hard values are reported.  A word costs by its rank
+among the words of all texts, so that ordinary words are easy in any language.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from math import log10
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from wordmill.llm.common import text_slices, with_fields
+from wordmill.llm.common import saved, text_slices, with_fields
 
 ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -41,15 +43,32 @@ COMMON_WORDS = (
     "whatever", "computer", "internet", "server", "test", "user", "guest", "root", "changeme", "default",
     "summer", "winter", "spring", "autumn", "love", "money", "pass", "qwerty", "example", "value",
 )
+# Words that prose has after a credential's name.
+PROSE_WORDS = (
+    "important", "required", "invalid", "incorrect", "missing", "expired", "wrong", "optional", "correct", "valid",
+    "protected", "encrypted", "empty", "needed", "stored", "hidden", "changed", "different", "generated", "disabled",
+)
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 LONGEST_UNIT = 32  # characters of a word, date, repeat or walk
+MOST_WORDS = 200_000  # ranked words, about 25 MB in each Python worker
 HARD = 9.0  # decimal digits of guesses from which a value counts as a secret
 
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                    r"|(?:0?[1-9]|[12]\d|3[01])[-/.](?:0?[1-9]|1[0-2])[-/.](?:(?:19|20)\d\d|\d\d)")
+_WORD = re.compile(r"\b[^\W\d_]{3,%d}\b" % LONGEST_UNIT)
+
+
+class Words(dict[str, int]):
+    """Ranks of lower-case words from 1.  Compared by identity, so that results for them can be cached."""
+
+    __hash__ = object.__hash__
+    __eq__ = object.__eq__
+
 
+WORDS = Words((word, i) for i, word in enumerate(COMMON_WORDS + PROSE_WORDS, 1))
 
-def _unit_cost(unit: str, words: dict[str, int]) -> float | None:
+
+def _unit_cost(unit: str, words: Words) -> float | None:
     """Digits of guesses for ``unit`` as one word, date, repeat or walk; None if it is neither."""
     low = unit.lower()
     costs = []
@@ -64,19 +83,18 @@ def _unit_cost(unit: str, words: dict[str, int]) -> float | None:
     return min(costs, default=None)
 
 
-def guess_digits(value: str, words: tuple[str, ...] = COMMON_WORDS, enough: float = float("inf")) -> float:
+def guess_digits(value: str, words: Words = WORDS, enough: float = float("inf")) -> float:
     """Decimal digits of the number of guesses that find ``value``: the least over all its segmentations.
 
     Counting stops once every way to go on costs ``enough`` already, which
     keeps very long values cheap; the result is then at least that.
     """
-    ranks = {word: i for i, word in enumerate(words, 1)}
     least = [0.0]
     for end in range(1, len(value) + 1):
         # A character guessed alone: ten digits, else a larger alphabet.
         best = least[end - 1] + (1.0 if value[end - 1].isdigit() else 1.5)
         for start in range(max(0, end - LONGEST_UNIT), end - 2):
-            cost = _unit_cost(value[start:end], ranks)
+            cost = _unit_cost(value[start:end], words)
             if cost is not None:
                 best = min(best, least[start] + cost)
         least.append(best)
@@ -86,12 +104,51 @@ def guess_digits(value: str, words: tuple[str, ...] = COMMON_WORDS, enough: floa
 
 
 @lru_cache(maxsize=4096)
-def _hard(value: str, least: float) -> bool:
+def _hard(value: str, least: float, words: Words) -> bool:
     """A value is hard if it is also no plain word, which prose has in such places."""
-    return not value.isalpha() and guess_digits(value, enough=least) >= least
+    value = value.rstrip(CLOSING)
+    return not value.isalpha() and guess_digits(value, words, least) >= least
+
+
+def _has_hint(text: str) -> bool:
+    low = text.lower()
+    return any(hint in low for hint in HINTS)
 
 
-def find_secrets(text: str | None, least: float = HARD) -> list[tuple[str, int, int]]:
+def ranked_words(docs: DataFrame, text_col: str = "text", most: int = MOST_WORDS) -> Words:
+    """Ranks of the words of all texts by use, with the built-in ones.
+
+    Words in credential contexts don't count, nor do letters in mixed case, as
+    both may be secrets.  At most ``most`` words are kept, which bounds what is
+    sent to every task; rarer ones cost as much as random letters.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, text_col):
+            counts: Counter[str] = Counter()
+            for text in batch.column(text_col).to_pylist():
+                if text:
+                    counts.update(_WORD.findall(CONTEXT.sub(" ", text) if _has_hint(text) else text))
+            words = [word for word in counts if word[1:] == word[1:].lower() or word.isupper()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([word.lower() for word in words], pa.string()), pa.array([counts[w] for w in words], pa.int64())],
+                names=["word", "n"])
+
+    counted = docs.select(text_col).mapInArrow(count, "word string, n long")
+    totals = saved(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    least, held = None, 0
+    for n, words in sorted(totals.groupBy("n").count().collect(), reverse=True):
+        if held + words > most:
+            break
+        least, held = n, held + words
+    ranks = Words(WORDS)
+    if least is not None:
+        used = sorted(totals.where(F.col("n") >= least).collect(), key=lambda row: (-row.n, row.word))
+        for rank, row in enumerate(used, 1):
+            ranks[row.word] = min(rank, ranks.get(row.word, rank))
+    return ranks
+
+
+def find_secrets(text: str | None, least: float = HARD, words: Words = WORDS) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` by start, then kind; code points, end exclusive.
 
     A value that goes on where a pattern stopped is also reported as a whole.
@@ -101,8 +158,7 @@ def find_secrets(text: str | None, least: float = HARD) -> list[tuple[str, int,
     found = [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
-    low = text.lower()
-    if any(hint in low for hint in HINTS):
+    if _has_hint(text):
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
         taken = bytearray(len(text))
         for start, _, end in found:
@@ -114,7 +170,7 @@ def find_secrets(text: str | None, least: float = HARD) -> list[tuple[str, int,
                 last = end if m.lastindex < 3 else start + len(text[start:end].rstrip(CLOSING))
                 secret = 0 in taken[start:last]
             else:
-                secret = _hard(text[start:end], least)
+                secret = _hard(text[start:end], least, words)
             if secret:
                 found.append((start, 3, end))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
@@ -124,14 +180,15 @@ def scan(docs: DataFrame, least: float = HARD, text_col: str = "text") -> DataFr
     """``docs`` with ``secrets`` appended: an array of (kind, start, end), by start and kind.
 
     A null or empty text has none.  Rows keep their columns; one called
-    ``secrets`` is replaced.
+    ``secrets`` is replaced.  The texts are read twice, first for their words.
     """
+    words = docs.sparkSession.sparkContext.broadcast(ranked_words(docs, text_col))
     kept = [c for c in docs.columns if c.lower() != "secrets"]
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text_col):
-            spans = [[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t, least)]
+            spans = [[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t, least, words.value)]
                      for t in batch.column(text_col).to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(spans, kind)], names=[*kept, "secrets"])
 
@@ -139,9 +196,9 @@ def scan(docs: DataFrame, least: float = HARD, text_col: str = "text") -> DataFr
     return source.mapInArrow(find, with_fields(source, secrets=SPANS))
 
 
-def redact(text: str | None, least: float = HARD, mark: str = "[{}]") -> str | None:
+def redact(text: str | None, least: float = HARD, mark: str = "[{}]", words: Words = WORDS) -> str | None:
     """``text`` with every secret replaced by its kind in brackets; overlapping spans become one."""
-    spans = find_secrets(text, least)
+    spans = find_secrets(text, least, words)
     if not spans:
         return text
     parts, at = [], 0
@@ -153,12 +210,16 @@ def redact(text: str | None, least: float = HARD, mark: str = "[{}]") -> str | N
 
 
 def redacted(docs: DataFrame, least: float = HARD, text_col: str = "text") -> DataFrame:
-    """``docs`` with the secrets of ``text_col`` masked; all rows and columns stay."""
+    """``docs`` with the secrets of ``text_col`` masked; all rows and columns stay.
+
+    The texts are read twice, first for their words.
+    """
+    words = docs.sparkSession.sparkContext.broadcast(ranked_words(docs, text_col))
     at = docs.columns.index(text_col)
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text_col):
-            texts = pa.array([redact(t, least) for t in batch.column(text_col).to_pylist()], pa.string())
+            texts = pa.array([redact(t, least, words=words.value) for t in batch.column(text_col).to_pylist()], pa.string())
             yield batch.set_column(at, text_col, texts)
 
     return docs.mapInArrow(mask, docs.schema)
