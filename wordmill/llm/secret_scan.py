@@ -32,7 +32,7 @@ SPANS = ArrayType(StructType().add("kind", StringType()).add("start", IntegerTyp
 
 CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:api|access|private)[_-]?key|credentials?|bearer)\b["']?"""
-    r"""(?:\x20*(?::|=>?)\x20*|\x20+is\x20+)(?:"([^"\n]{6,128})"|'([^'\n]{6,128})'|([^\s"'<>]{6,}))""", re.I | re.A)
+    r"""(?:\x20*(?::|=>?)\x20*|\x20+is\x20+)(?:"([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"'<>]{6,}))""", re.I | re.A)
 CLOSING = ".,;:)]}"  # follows a value in prose or code
 HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "bearer")
 
@@ -55,6 +55,8 @@ HARD = 9.0  # decimal digits of guesses from which a value counts as a secret
 
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                    r"|(?:0?[1-9]|[12]\d|3[01])[-/.](?:0?[1-9]|1[0-2])[-/.](?:(?:19|20)\d\d|\d\d)")
+# Scripts without spaces between words; credentials aren't written in them.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3000-\u30ff\u3400-\u9fff\uff00-\uff0f]+")
 _WORD = re.compile(r"\b[^\W\d_]{3,%d}\b" % LONGEST_UNIT)
 
 
@@ -105,9 +107,7 @@ def guess_digits(value: str, words: Words = WORDS, enough: float = float("inf"))
 
 @lru_cache(maxsize=4096)
 def _hard(value: str, least: float, words: Words) -> bool:
-    """A value is hard if it is also no plain word, which prose has in such places."""
-    value = value.rstrip(CLOSING)
-    return not value.isalpha() and guess_digits(value, words, least) >= least
+    return guess_digits(_UNSPACED.sub("", value).rstrip(CLOSING), words, least) >= least
 
 
 def _has_hint(text: str) -> bool:
