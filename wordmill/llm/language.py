@@ -9,6 +9,7 @@ substrings with the sample, so the language that needs fewest phrases wins.
 from __future__ import annotations
 
 import math
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
@@ -22,7 +23,7 @@ from wordmill.llm.common import text_slices, with_fields
 
 UNDETERMINED = "und"
 STRIP = 256  # characters a lane parses; phrases end at its border
-LETTERS = 0x3000  # code points looked up in a table; later ones share a class
+COMMON = 250  # letters with a column of their own in the tables
 
 
 def _letters_only(text: str) -> str:
@@ -63,45 +64,48 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
 class PhraseCounter:
     """Counts the phrases of many texts at once, for each language.
 
+    Every letter of the samples has a class.  For the commonest,
     ``table[state, class]`` holds the next state, already multiplied by the
-    number of classes, and a lowest bit that says that a phrase ended.
+    table's width, and a lowest bit that says that a phrase ended.  Scripts
+    with thousands of letters would make the table huge, so the steps of all
+    other letters are a sorted list.
     """
 
-    def __init__(self, samples: dict[str, str]):
+    def __init__(self, samples: dict[str, str], common: int = COMMON):
         self.languages = sorted(samples)
         seen = Counter("".join(samples.values()))
         seen.pop(" ", None)
-        letters = [c for c, _ in sorted(seen.items(), key=lambda x: (-x[1], x[0]))][:250]
+        letters = [c for c, _ in sorted(seen.items(), key=lambda x: (-x[1], x[0]))]
         # Class 0 pads, 1 is the space between words, 2 any letter not seen.
         self.classes = {" ": 1, **{c: i for i, c in enumerate(letters, 3)}}
-        self.width = len(letters) + 3
+        self.width = min(len(letters), common) + 3
+        kind = np.min_scalar_type(len(letters) + 3)
+        self.lookup = np.array([2 if chr(i).isalpha() else 1 for i in range(sys.maxunicode + 1)], kind)
+        self.lookup[[ord(c) for c in self.classes]] = list(self.classes.values())
         self.tables = [self._table(suffix_automaton(samples[name])) for name in self.languages]
         # A longer sample offers longer phrases; pointing into it costs more.
         self.costs = np.array([math.log(len(samples[name]) + 2) for name in self.languages])
-        self.lookup: np.ndarray | None = None
 
-    def _table(self, follow: list[dict[str, int]]) -> np.ndarray:
-        first = np.ones(self.width, np.int32)  # after a phrase ends, its next letter starts another
+    def _table(self, follow: list[dict[str, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The table, the sorted keys and next states of rare letters' steps, and where each letter starts a phrase."""
+        first = np.ones(len(self.classes) + 2, np.int32)  # after a phrase ends, its next letter starts another
         first[0] = 0
         for char, state in follow[0].items():
-            first[self.classes.get(char, 2)] = (state * self.width) << 1 | 1
-        table = np.tile(first, (len(follow), 1))
+            first[self.classes[char]] = (state * self.width) << 1 | 1
+        table = np.tile(first[: self.width], (len(follow), 1))
+        rare = []
         for state, steps in enumerate(follow):
             for char, following in steps.items():
-                if char in self.classes:
-                    table[state, self.classes[char]] = (following * self.width) << 1
-        return table.ravel()
+                letter, step = self.classes[char], (following * self.width) << 1
+                if letter < self.width:
+                    table[state, letter] = step
+                else:
+                    rare.append((state * self.width * len(first) + letter, step))
+        keys, steps = np.array(sorted(rare) or [(-1, 0)], np.int64).T.copy()
+        return table.ravel(), keys, steps.astype(np.int32), first
 
     def _codes(self, text: str) -> np.ndarray:
-        if self.lookup is None:
-            self.lookup = np.array([self.classes.get(chr(i), 2 if chr(i).isalpha() else 1) for i in range(LETTERS)], np.uint8)
-        points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-        if points.size and points.max() >= LETTERS:
-            late = np.array([c.isalpha() for c in text.lower() if ord(c) >= LETTERS])
-            codes = self.lookup[np.minimum(points, LETTERS - 1)]
-            codes[points >= LETTERS] = np.where(late, 2, 1)
-        else:
-            codes = self.lookup[points]
+        codes = self.lookup[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)]
         space = codes == 1
         return codes[~(space & np.concatenate([[True], space[:-1]]))]
 
@@ -113,18 +117,27 @@ class PhraseCounter:
         counts = np.zeros((len(texts), len(self.languages)))
         if not strips.sum():
             return letters, counts
-        lanes = np.zeros((strips.sum(), STRIP), np.uint8)
+        lanes = np.zeros((strips.sum(), STRIP), self.lookup.dtype)
         flat, at = lanes.ravel(), 0
         for code, n in zip(codes, strips):
             flat[at: at + len(code)] = code
             at += n * STRIP
         columns = np.ascontiguousarray(lanes.T)
         owner = np.repeat(np.arange(len(texts)), strips)
-        for k, table in enumerate(self.tables):
+        # Lanes with a rare letter, by column; the table is asked for an unseen one there.
+        rare = [np.flatnonzero(column >= self.width) for column in columns]
+        letters_there = [column[lanes].astype(np.int64) for column, lanes in zip(columns, rare)]
+        for column, lanes in zip(columns, rare):
+            column[lanes] = 2
+        for k, (table, keys, steps, first) in enumerate(self.tables):
             state = np.zeros(len(owner), np.int32)
             ended = np.ones(len(owner), np.int32)
-            for column in columns:
-                state = table.take((state >> 1) + column)
+            for column, lanes, letter in zip(columns, rare, letters_there):
+                before, state = state, table.take((state >> 1) + column)
+                if lanes.size:
+                    wanted = (before[lanes] >> 1).astype(np.int64) * len(first) + letter
+                    at = np.minimum(keys.searchsorted(wanted), len(keys) - 1)
+                    state[lanes] = np.where(keys[at] == wanted, steps[at], first[letter])
                 ended += state & 1
             counts[:, k] = np.bincount(owner, ended, len(texts))
         return letters, counts
