@@ -10,6 +10,7 @@ left, so padding does not grow with the input.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from array import array
@@ -49,12 +50,20 @@ def _encoders(ranks_file: str):
     ]
 
 
+@lru_cache(maxsize=2)
+def _added_tokens(tokenizer_file: str) -> dict[str, int]:
+    with open(tokenizer_file, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def encoder(tokenizer_dir: str):
-    """Text to ids of the byte-level vocabulary; special tokens are plain text."""
+    """Text to ids of the byte-level vocabulary; its added tokens, such as ``<|endoftext|>``, are one id each."""
     runs, single = _encoders(os.path.join(tokenizer_dir, f"{VOCABULARY}.tiktoken"))
+    added = _added_tokens(os.path.join(tokenizer_dir, f"{VOCABULARY}.json"))
+    split = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")").split
     has_run = re.compile(r"\s\s").search
 
-    def encode(text: str) -> list[int]:
+    def plain(text: str) -> list[int]:
         if not has_run(text):
             return single(text)
         if len(text) < LONG_RUN:
@@ -69,6 +78,17 @@ def encoder(tokenizer_dir: str):
                 at = end
         return ids + runs(text[at:])
 
+    def encode(text: str) -> list[int]:
+        if not any(token in text for token in added):
+            return plain(text)
+        ids = []
+        for part in split(text):
+            if part in added:
+                ids.append(added[part])
+            elif part:
+                ids += plain(part)
+        return ids
+
     return encode
 
 
