@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hmac
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from datetime import date, timedelta
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -75,19 +77,36 @@ def _refill(pattern: str, characters: str, slots: str = "0123456789") -> str:
     return "".join(next(following) if c in slots else c for c in pattern)
 
 
+@lru_cache(maxsize=1)
+def _late_days() -> list[int]:
+    """Days after the 12th of a month, which no other order of day and month can mean."""
+    return [place for place in range(DAYS) if (DAYS_FROM + timedelta(place)).day > 12]
+
+
 def _date(text: str, key: bytes, back: bool) -> str | None:
+    """Day first, or month first where only that is valid; the pseudonym is then also valid in that order only."""
+    month_first = False
     if text[4:5] == "-":
         year, month, day, form = *map(int, text.split("-")), "{0:04}-{1:02}-{2:02}"
     else:
         day, month, year = map(int, re.split(r"[./]", text))
-        form = "{2:02}" + re.sub(r"\d", "", text)[0] + "{1:02}" + re.sub(r"\d", "", text)[1] + "{0:04}"
+        month_first = month > 12
+        if month_first:
+            day, month = month, day
+        marks = re.sub(r"\d", "", text)
+        form = ("{1:02}%s{2:02}%s{0:04}" if month_first else "{2:02}%s{1:02}%s{0:04}") % (*marks,)
     try:
         place = (date(year, month, day) - DAYS_FROM).days
     except ValueError:
         return None
     if not 0 <= place < DAYS:
         return None
-    new = DAYS_FROM + timedelta(permute(place, DAYS, key, "date", back))
+    if month_first:
+        late = _late_days()
+        place = late[permute(bisect_left(late, place), len(late), key, "month first", back)]
+    else:
+        place = permute(place, DAYS, key, "date", back)
+    new = DAYS_FROM + timedelta(place)
     return form.format(new.year, new.month, new.day)
 
 
