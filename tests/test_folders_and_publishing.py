@@ -6,8 +6,9 @@ import pandas as pd
 import pytest
 
 from wordmill.operators.custom import flat_map, reduce_groups
-from wordmill.plans.jobs import merge_count_files_job
+from wordmill.plans.jobs import merge_count_files_job, remove_repeat_job, word_count_job
 from wordmill.sinks import fs
+from wordmill.sinks.kvtext import read_kv_text
 from wordmill.sources.offsets import read_text_lines_with_offsets
 from wordmill.sources.text import read_text_lines
 from wordmill.streaming.word_count import TotalsChangelog, read_line_stream
@@ -34,6 +35,20 @@ def test_only_the_folders_own_files_are_read(spark, folder, tmp_path):
     assert sorted(r.line for r in spark.table("own_files").collect()) == ["a", "b"]
 
 
+def test_globs_read_files_whose_names_hold_glob_characters(spark, tmp_path):
+    (tmp_path / "in" / "b{1}.txt").mkdir(parents=True)
+    for i, name in enumerate(["a1.txt", "a[1].txt", "a{2,3}.txt", "a?*.txt", "back\\slash.txt", "b{1}.txt/inside", "skipped.log"]):
+        (tmp_path / "in" / name).write_text(f"w{i} every\n")
+    pattern = f"{tmp_path}/in/*.txt"
+    # A folder that the glob names counts with the files in it.
+    for read in (read_text_lines, read_text_lines_with_offsets):
+        assert sorted(r.line for r in read(spark, pattern).collect()) == [f"w{i} every" for i in range(6)]
+        assert sorted(r.line for r in read(spark, f"{tmp_path}/in").collect()) == [f"w{i} every" for i in (0, 1, 2, 3, 4, 6)]
+    for job in (word_count_job, remove_repeat_job):
+        counts = read_kv_text(spark, job(spark, [pattern, f"{tmp_path}/in/a1.txt"], f"{tmp_path}/{job.__name__}"), "word", "cnt")
+        assert {r.word: r.cnt for r in counts.collect()} == {"every": 7, "w0": 2} | {f"w{i}": 1 for i in range(1, 6)}
+
+
 def test_large_integers_stay_exact_beside_nulls(spark):
     big = 2 ** 53 + 1
     rows = spark.createDataFrame([("k", big), ("k", None), ("k", -big)], "key string, value long")

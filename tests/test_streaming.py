@@ -7,11 +7,8 @@ from collections import Counter
 
 import pytest
 
-from pyspark.sql import functions as F
-
 from wordmill.sinks import fs
-from wordmill.streaming.incremental import IncrementalWordCount, delivery_batches
-from wordmill.streaming.word_count import read_line_stream, read_totals, start_word_count_stream
+from wordmill.streaming.word_count import count_landed_files, read_line_stream, read_totals, start_word_count_stream
 
 TOKEN = re.compile(r"[^ \t\n\r\f]+")
 
@@ -149,57 +146,12 @@ def test_text_stream_reads_lines(spark, scratch):
     assert sorted(got) == ["the cat", "the dog"]
 
 
-@pytest.mark.parametrize("compact_every", [1, 3])
-def test_incremental_upserts_and_ignores_redelivery(spark, scratch, compact_every):
-    job = IncrementalWordCount(spark, f"{scratch}/state", compact_every=compact_every)
-    assert job.committed_version() == 0
-    assert as_dict(job.totals()) == {}
-    rows = [(1, "the cat"), (1, None), (2, "the dog"), (3, "a cat"), (3, "a cat")]
-    df = spark.createDataFrame(rows, "file_id bigint, line string")
-    first = df.where(F.col("file_id") <= 2)
-    second = df.where(F.col("file_id") == 3)
-    assert job.add_batch(first) == 1
-    assert as_dict(job.totals()) == {"the": 2, "cat": 1, "dog": 1}
-    # Delivered again: every file is in the ledger, nothing is added.
-    assert job.add_batch(first) == 2
-    assert as_dict(job.totals()) == {"the": 2, "cat": 1, "dog": 1}
-    job.add_batch(second)
-    assert as_dict(job.totals()) == {"the": 2, "cat": 3, "dog": 1, "a": 2}
-    assert sorted(r["file_id"] for r in job.counted_files().collect()) == [1, 2, 3]
-
-
-@pytest.mark.parametrize("compact_every", [1, 3])
-def test_incremental_resumes_from_last_commit(spark, scratch, compact_every):
-    state = f"{scratch}/state"
-    df = spark.createDataFrame([(1, "x y"), (2, "y z")], "file_id bigint, line string")
-    IncrementalWordCount(spark, state, compact_every=compact_every).add_batch(df.where("file_id = 1"))
-    # An attempt that stopped before its commit leaves only an unnamed folder.
-    fs.mkdirs(spark, f"{state}/v/0000000002-stopped/totals")
-    resumed = IncrementalWordCount(spark, state, compact_every=compact_every)
-    assert resumed.committed_version() == 1
-    resumed.add_batch(df)
-    assert as_dict(resumed.totals()) == {"x": 1, "y": 2, "z": 1}
-
-
-def test_incremental_deltas_fold_into_full_totals(spark, scratch):
-    job = IncrementalWordCount(spark, f"{scratch}/state", compact_every=2)
+def test_each_call_counts_only_newly_landed_files(spark, scratch):
+    folders = f"{scratch}/in", f"{scratch}/ckpt", f"{scratch}/totals"
     seen = []
-    for i, group in enumerate([LINES[:3], LINES[3:5], LINES[5:7], LINES[7:], LINES[:4]]):
-        batch = spark.createDataFrame([(10 * i + j, v) for j, v in enumerate(group)], "file_id bigint, line string")
-        version = job.add_batch(batch)
+    for group in (LINES[:3], LINES[3:6], LINES[6:]):
+        land_files(spark, folders[0], [group])
         seen += group
-        assert as_dict(job.totals()) == brute_force(seen)
-        manifest = job._manifest(version)
-        # Every second version holds full totals; the others add one delta to them.
-        assert len(manifest["deltas"]) == (0 if version % 2 == 0 else 1)
-        assert (manifest["base"] is None) == (version == 1)
-
-
-def test_delivery_batches_follow_modification_time(spark):
-    files = spark.createDataFrame(
-        [(1, "2026-03-05 10:00:00"), (2, "2026-01-01 00:00:00"), (3, "2026-03-31 23:59:59")],
-        "file_id bigint, modified_at string",
-    ).withColumn("modified_at", F.to_timestamp("modified_at"))
-    lines = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (9, "d")], "file_id bigint, line string")
-    tagged = {r["file_id"]: r["batch"] for r in delivery_batches(lines, files).collect()}
-    assert tagged[2] < tagged[1] == tagged[3] < tagged[9]
+        assert as_dict(count_landed_files(spark, *folders, "parquet")) == brute_force(seen)
+    # Nothing new has landed.
+    assert as_dict(count_landed_files(spark, *folders, "parquet")) == brute_force(seen)

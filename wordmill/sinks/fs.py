@@ -7,6 +7,7 @@ Only metadata operations live here; data is always written by Spark tasks.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -65,6 +66,11 @@ def matched(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
     return [name for is_dir, name in named if is_dir], [name for is_dir, name in named if not is_dir]
 
 
+def literal(path: str) -> str:
+    """A glob that matches only ``path``, whatever characters its names hold."""
+    return re.sub(r"([\\*?{}\[\]])", r"\\\1", path)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete the folder ``path``, which the calling job created earlier in the same run.
 

@@ -121,10 +121,26 @@ def start_word_count_stream(
     if query_name:
         writer = writer.queryName(query_name)
     query = writer.start()
-    fs.create_new(spark, owner, str(query.id))
+    if not fs.exists(spark, owner):
+        fs.create_new(spark, owner, str(query.id))
     return query
 
 
+def count_landed_files(
+    spark: SparkSession, folder: str, checkpoint_dir: str, totals_dir: str, fmt: str = "text", text_col: str = "line",
+) -> DataFrame:
+    """Add the files that landed in ``folder`` since the last call to the stored totals, and return these.
+
+    For jobs that a scheduler starts now and then, instead of a stream that
+    keeps running.  The checkpoint records which files are counted, so a call
+    repeated after a stop, or without new files, counts nothing twice.
+    """
+    lines = read_line_stream(spark, folder, fmt)
+    start_word_count_stream(lines, checkpoint_dir, totals_dir, text_col, {"availableNow": True}).awaitTermination()
+    compact_totals(spark, totals_dir)
+    return read_totals(spark, totals_dir)
+
+
 def _published_batches(spark: SparkSession, totals_dir: str) -> list[int]:
     names = fs.list_names(spark, totals_dir)
     return sorted(int(n[len(BATCH_PREFIX):]) for n in names if n.startswith(BATCH_PREFIX))
