@@ -45,6 +45,18 @@ def numbered(df: DataFrame, *order: Column, name: str = "position") -> DataFrame
     return ranged.withColumn(name, start.cast("long") + F.col("_row").bitwiseAND((1 << 33) - 1)).drop("_row")
 
 
+def with_groups(rows: DataFrame, groups: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows`` with the columns of their group; ``groups`` counts its rows in ``group_size``.
+
+    A group with over a thousandth of the ``total`` rows would weigh on one
+    task of a shuffled join.  There are fewer than 1000 of these, so they are
+    broadcast.  Keys are not null, and ``groups`` is read several times.
+    """
+    large = F.col("group_size") * 1000 > total
+    hot = F.broadcast(groups.where(large))
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(groups.where(~large), key))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that ``column`` holds about ``most_bytes`` in each.
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from wordmill.llm import fingerprints, language, main_text, mixing, near_duplicates, neighbours, packing, pseudonyms, secret_scan, url_filter
-from wordmill.session import read_table
+from wordmill.llm import (exact_duplicates, fingerprints, language, lexical_search, main_text, manifest, mixing,
+                          near_duplicates, neighbours, packing, pseudonyms, secret_scan, url_filter)
+from wordmill.session import new_scratch_dir, read_table
 
 PSEUDONYM_KEY = "documents-v1"  # runs that should stay linked share it
 
@@ -84,3 +87,33 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = language.identify(docs.select("doc_id", "text"), samples)
     held_out = F.coalesce(~learnable(F.col("doc_id")), F.lit(False)).alias("held_out")
     return judged.select("doc_id", held_out, "lang_pred", "score")
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks every document against the dataset's manifest, a fifth of them after a change to lower case."""
+    docs = read_table(spark, tables_dir, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.encode(F.col("doc_id").cast("string"), "utf-8")) % 5 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    folder = new_scratch_dir(spark, "manifest")
+    manifest.write(docs.select(
+        "doc_id", "source", manifest.leaf(*fields, F.col("text")).alias("leaf"),
+        F.when(changed, manifest.leaf(*fields, lowered)).alias("changed_leaf")), folder)
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level.left, level.right)), "")
+    checked = manifest.proofs(spark, folder).withColumn(
+        "folded_root", manifest.folded(F.coalesce("changed_leaf", "leaf"), F.col("proof")))
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+                          (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def exact_duplicates_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how many have the same text but for upper case, and which of them stays."""
+    found = exact_duplicates.group(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    folder = new_scratch_dir(spark, "lexical-index")
+    lexical_search.write_index(read_table(spark, tables_dir, "documents"), folder)
+    return lexical_search.search(spark, folder, read_table(spark, tables_dir, "benchmark"))
