@@ -11,7 +11,7 @@ from wordmill.sinks import fs
 from wordmill.sinks.kvtext import read_kv_text
 from wordmill.sources.offsets import read_text_lines_with_offsets
 from wordmill.sources.text import read_text_lines
-from wordmill.streaming.word_count import TotalsChangelog, read_line_stream
+from wordmill.streaming.word_count import read_line_stream, totals_table
 
 
 @pytest.fixture()
@@ -73,7 +73,7 @@ def test_rename_and_create_leave_what_is_there(spark, tmp_path):
 
 def test_replayed_micro_batch_runs_but_publishes_nothing(spark, tmp_path):
     seen = spark.sparkContext.accumulator(0)
-    sink = TotalsChangelog(str(tmp_path / "totals"))
+    sink = totals_table(str(tmp_path / "totals")).publish
     sink(spark.createDataFrame([("a", 1)], "word string, cnt long"), 0)
 
     def counted(batches):

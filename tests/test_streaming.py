@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from wordmill.sinks import fs
-from wordmill.streaming.word_count import count_landed_files, read_line_stream, read_totals, start_word_count_stream
+from wordmill.streaming.word_count import count_landed_files, read_line_stream, start_word_count_stream, totals_table
 
 TOKEN = re.compile(r"[^ \t\n\r\f]+")
 
@@ -75,56 +75,50 @@ def test_stream_totals_survive_restart(spark, scratch, state_store):
     first = run()
     first.processAllAvailable()
     first.stop()
-    assert as_dict(read_totals(spark, totals)) == brute_force(LINES)
+    assert as_dict(totals_table(totals).read(spark)) == brute_force(LINES)
 
     # A file lands after the stop; the restart counts only that file.
     land_files(spark, landing, groups[3:])
     run().awaitTermination()
-    assert as_dict(read_totals(spark, totals)) == brute_force(LINES + LINES[:2])
-    assert read_totals(spark, totals).schema.simpleString() == "struct<word:string,cnt:bigint>"
+    assert as_dict(totals_table(totals).read(spark)) == brute_force(LINES + LINES[:2])
+    assert totals_table(totals).read(spark).schema.simpleString() == "struct<word:string,cnt:bigint>"
 
 
 def test_changelog_sink_skips_replayed_batch(spark, scratch):
-    from wordmill.streaming.word_count import TotalsChangelog
-
-    sink = TotalsChangelog(f"{scratch}/totals")
+    sink = totals_table(f"{scratch}/totals").publish
     first = spark.createDataFrame([("a", 2), ("b", 1)], "word string, cnt bigint")
     replay = spark.createDataFrame([("a", 99)], "word string, cnt bigint")
     later = spark.createDataFrame([("a", 3)], "word string, cnt bigint")
     sink(first, 0)
     sink(replay, 0)
     sink(later, 1)
-    assert as_dict(read_totals(spark, f"{scratch}/totals")) == {"a": 3, "b": 1}
+    assert as_dict(totals_table(f"{scratch}/totals").read(spark)) == {"a": 3, "b": 1}
 
 
 def test_changelog_ignores_a_crashed_attempt(spark, scratch):
-    from wordmill.streaming.word_count import TotalsChangelog
-
     totals = f"{scratch}/totals"
-    sink = TotalsChangelog(totals)
+    sink = totals_table(totals).publish
     sink(spark.createDataFrame([("a", 1)], "word string, cnt bigint"), 0)
     # A micro-batch that died while writing leaves only its hidden attempt folder.
     spark.createDataFrame([("a", 99)], "word string, cnt bigint").write.parquet(f"{totals}/_attempt-1-dead")
-    assert as_dict(read_totals(spark, totals)) == {"a": 1}
+    assert as_dict(totals_table(totals).read(spark)) == {"a": 1}
     # Its replay publishes normally.
     sink(spark.createDataFrame([("a", 2)], "word string, cnt bigint"), 1)
-    assert as_dict(read_totals(spark, totals)) == {"a": 2}
+    assert as_dict(totals_table(totals).read(spark)) == {"a": 2}
 
 
 def test_snapshot_bounds_what_totals_read(spark, scratch):
-    from wordmill.streaming.word_count import TotalsChangelog, compact_totals
-
     totals = f"{scratch}/totals"
-    sink = TotalsChangelog(totals)
-    assert compact_totals(spark, totals) is None
+    sink = totals_table(totals).publish
+    assert totals_table(totals).compact(spark) is None
     sink(spark.createDataFrame([("a", 2), ("b", 1)], "word string, cnt bigint"), 0)
     sink(spark.createDataFrame([("a", 3)], "word string, cnt bigint"), 1)
-    assert compact_totals(spark, totals) == 1
-    assert compact_totals(spark, totals) == 1
+    assert totals_table(totals).compact(spark) == 1
+    assert totals_table(totals).compact(spark) == 1
     sink(spark.createDataFrame([("b", 4), ("c", 1)], "word string, cnt bigint"), 2)
-    assert as_dict(read_totals(spark, totals)) == {"a": 3, "b": 4, "c": 1}
-    assert as_dict(read_totals(spark, totals, upto=1)) == {"a": 3, "b": 1}
-    assert as_dict(read_totals(spark, totals, upto=0)) == {"a": 2, "b": 1}
+    assert as_dict(totals_table(totals).read(spark)) == {"a": 3, "b": 4, "c": 1}
+    assert as_dict(totals_table(totals).read(spark, upto=1)) == {"a": 3, "b": 1}
+    assert as_dict(totals_table(totals).read(spark, upto=0)) == {"a": 2, "b": 1}
     # The snapshot alone carries batches 0 and 1: reading it with batch 2 is enough.
     snapshot = spark.read.parquet(f"{totals}/_snapshots/upto=1")
     assert as_dict(snapshot) == {"a": 3, "b": 1}

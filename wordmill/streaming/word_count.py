@@ -4,21 +4,12 @@ The stream is a stateful Structured Streaming aggregation: each micro-batch
 tokenizes its new lines, adds their counts to the per-word totals kept in the
 state store, and emits the words whose totals changed (``update`` mode).
 Progress (source offsets) and state are checkpointed, so a stopped query
-restarts where it left off.
-
-The emitted updates go through :class:`TotalsChangelog`, a ``foreachBatch``
-sink that writes each micro-batch's updates to its own folder and publishes
-it with one atomic rename.  A micro-batch that is replayed after a failure
-finds its folder already published and writes nothing, which makes the sink
-exactly-once.  The current totals are, per word, the update of the latest
-micro-batch that touched it.
+restarts where it left off.  The updates go to a
+:class:`~wordmill.streaming.changes.ChangeTable`.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,32 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 from wordmill.operators import counts
 from wordmill.sinks import fs
 from wordmill.sources.text import directly_in
+from wordmill.streaming.changes import ChangeTable
 
-BATCH_PREFIX = "batch_id="
-# Snapshots of the totals live in a folder that the changelog reader skips.
-SNAPSHOT_DIR = "_snapshots"
-SNAPSHOT_PREFIX = "upto="
-OWNER_FILE = "_query"  # holds the id of the query that publishes here
-
-
-class TotalsChangelog:
-    """``foreachBatch`` sink: one published Parquet folder per micro-batch."""
-
-    def __init__(self, totals_dir: str):
-        self.totals_dir = totals_dir.rstrip("/")
 
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        target = f"{self.totals_dir}/{BATCH_PREFIX}{batch_id}"
-        if fs.exists(spark, target):
-            # A replay after a crash: Spark still needs the batch to run, so
-            # that its state is committed; the rows are published already.
-            updates.write.format("noop").mode("overwrite").save()
-            return
-        attempt = f"{self.totals_dir}/_attempt-{batch_id}-{uuid.uuid4().hex}"
-        updates.select("word", "cnt").write.mode("errorifexists").parquet(attempt)
-        if not fs.rename(spark, attempt, target) and not fs.exists(spark, target):
-            raise RuntimeError(f"could not publish micro-batch {batch_id} to {target}")
+def totals_table(totals_dir: str) -> ChangeTable:
+    """The table of running totals in ``totals_dir``: ``(word, cnt)``."""
+    return ChangeTable(totals_dir, "word string, cnt bigint", keys=("word",))
 
 
 def read_line_stream(
@@ -80,11 +51,6 @@ def read_line_stream(
     return reader.schema(schema).format(fmt).load(folder)
 
 
-def running_word_counts(lines: DataFrame, text_col: str = "line") -> DataFrame:
-    """The streaming aggregation: ``(word, cnt)`` totals over all lines seen so far."""
-    return counts.word_count(lines.select(text_col), text_col)
-
-
 def start_word_count_stream(
     lines: DataFrame,
     checkpoint_dir: str,
@@ -95,35 +61,10 @@ def start_word_count_stream(
 ) -> StreamingQuery:
     """Start the running word count of the streaming DataFrame ``lines``.
 
-    ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example
-    ``{"processingTime": "10 seconds"}`` or ``{"availableNow": True}``).
-    Restarting with the same ``checkpoint_dir`` and ``totals_dir`` resumes
-    without counting any row twice.  Totals that another query published, such
-    as one whose checkpoint is gone, are refused.
+    See :meth:`ChangeTable.start` for the trigger and for restarts.
     """
-    spark, totals_dir = lines.sparkSession, totals_dir.rstrip("/")
-    owner, metadata = f"{totals_dir}/{OWNER_FILE}", f"{checkpoint_dir.rstrip('/')}/metadata"
-    query_id = json.loads(fs.read_small_text(spark, metadata))["id"] if fs.exists(spark, metadata) else None
-    if fs.exists(spark, owner):
-        foreign = fs.read_small_text(spark, owner) != query_id
-    else:
-        foreign = query_id is None and bool(_published_batches(spark, totals_dir))
-    if foreign:
-        raise ValueError(f"{totals_dir} holds the totals of another query than {checkpoint_dir}; give a new folder")
-    writer = (
-        running_word_counts(lines, text_col)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(TotalsChangelog(totals_dir))
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    if query_name:
-        writer = writer.queryName(query_name)
-    query = writer.start()
-    if not fs.exists(spark, owner):
-        fs.create_new(spark, owner, str(query.id))
-    return query
+    totals = counts.word_count(lines.select(text_col), text_col)
+    return totals_table(totals_dir).start(totals, checkpoint_dir, trigger, query_name)
 
 
 def count_landed_files(
@@ -137,68 +78,6 @@ def count_landed_files(
     """
     lines = read_line_stream(spark, folder, fmt)
     start_word_count_stream(lines, checkpoint_dir, totals_dir, text_col, {"availableNow": True}).awaitTermination()
-    compact_totals(spark, totals_dir)
-    return read_totals(spark, totals_dir)
-
-
-def _published_batches(spark: SparkSession, totals_dir: str) -> list[int]:
-    names = fs.list_names(spark, totals_dir)
-    return sorted(int(n[len(BATCH_PREFIX):]) for n in names if n.startswith(BATCH_PREFIX))
-
-
-def _latest_snapshot(spark: SparkSession, totals_dir: str) -> int | None:
-    names = fs.list_names(spark, f"{totals_dir}/{SNAPSHOT_DIR}")
-    upto = [int(n[len(SNAPSHOT_PREFIX):]) for n in names if n.startswith(SNAPSHOT_PREFIX)]
-    return max(upto, default=None)
-
-
-def read_totals(spark: SparkSession, totals_dir: str, upto: int | None = None) -> DataFrame:
-    """``(word, cnt)``: the current totals published by :class:`TotalsChangelog`.
-
-    Per word, the update of the latest micro-batch that touched it.  When a
-    snapshot exists (see :func:`compact_totals`), only the newest snapshot and
-    the micro-batches after it are read, so reading stays proportional to the
-    vocabulary and the recent batches, not to the stream's whole history.
-    ``upto`` reads the totals as of that micro-batch.
-    """
-    totals_dir = totals_dir.rstrip("/")
-    batches = [b for b in _published_batches(spark, totals_dir) if upto is None or b <= upto]
-    snapshot = _latest_snapshot(spark, totals_dir)
-    if snapshot is not None and upto is not None and snapshot > upto:
-        snapshot = None
-    parts = []
-    if snapshot is not None:
-        base = spark.read.parquet(f"{totals_dir}/{SNAPSHOT_DIR}/{SNAPSHOT_PREFIX}{snapshot}")
-        parts.append(base.select("word", "cnt", F.lit(snapshot).cast("bigint").alias("batch_id")))
-    later = [b for b in batches if snapshot is None or b > snapshot]
-    if later:
-        folders = [f"{totals_dir}/{BATCH_PREFIX}{b}" for b in later]
-        updates = spark.read.option("basePath", totals_dir).parquet(*folders)
-        parts.append(updates.select("word", "cnt", F.col("batch_id").cast("bigint")))
-    if not parts:
-        return spark.createDataFrame([], "word string, cnt bigint")
-    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return merged.groupBy("word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
-
-
-def compact_totals(spark: SparkSession, totals_dir: str) -> int | None:
-    """Write the totals as of the last published micro-batch as a snapshot.
-
-    Returns that micro-batch's id (``None`` when nothing is published).  The
-    snapshot is written to a hidden attempt folder and published by one
-    rename, so readers see either the whole snapshot or none; it may run while
-    the stream is adding micro-batches.  Earlier folders are left in place.
-    """
-    totals_dir = totals_dir.rstrip("/")
-    batches = _published_batches(spark, totals_dir)
-    if not batches:
-        return None
-    upto = batches[-1]
-    if _latest_snapshot(spark, totals_dir) == upto:
-        return upto
-    target = f"{totals_dir}/{SNAPSHOT_DIR}/{SNAPSHOT_PREFIX}{upto}"
-    attempt = f"{totals_dir}/{SNAPSHOT_DIR}/_attempt-{upto}-{uuid.uuid4().hex}"
-    read_totals(spark, totals_dir, upto).write.mode("errorifexists").parquet(attempt)
-    if not fs.rename(spark, attempt, target) and not fs.exists(spark, target):
-        raise RuntimeError(f"could not publish the snapshot of micro-batch {upto} to {target}")
-    return upto
+    totals = totals_table(totals_dir)
+    totals.compact(spark)
+    return totals.read(spark)
