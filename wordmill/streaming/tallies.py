@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -37,38 +37,33 @@ def hourly_changes(tallies: DataFrame, arrivals: DataFrame, late_hours: int = 24
     moves from the late ones to the total.  Rows with equal ``emit_id`` are
     copies.  Tallies without a key or an arrival do not count.
     """
+    now = F.current_timestamp()  # the same for all rows of a micro-batch, also when it is replayed
     emitted = F.unix_micros("emitted_at")
     rows = tallies.where("key is not null").select(
-        "emit_id", "key", F.coalesce("value", F.lit(0)).cast("long").alias("value"),
-        (emitted - F.pmod(emitted, F.lit(HOUR))).alias("hour"), F.lit(None).cast("long").alias("arrived")
-    ).unionByName(arrivals.select("emit_id", F.unix_micros("arrived_at").alias("arrived")), allowMissingColumns=True)
-
-    def judge(emit_id: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        key, value, hour, arrived = state.get if state.exists else (None, None, None, None)
-
-        def change(sign: int) -> tuple | None:
-            if key is None or arrived is None:
-                return None
-            late = arrived > hour + (1 + late_hours) * HOUR
-            return (key, hour, 0, sign, sign * value) if late else (key, hour, sign * value, 0, 0)
-
-        before = change(-1)
-        for rows in batches:
-            for row_key, row_value, row_hour, row_arrived in zip(rows["key"], rows["value"], rows["hour"], rows["arrived"]):
-                if row_key is not None:
-                    key, value, hour = row_key, int(row_value), int(row_hour)
-                elif arrived is None or row_arrived < arrived:
-                    arrived = int(row_arrived)
-        state.update((key, value, hour, arrived))
-        after = change(1)
-        if after and (before is None or after[3] != -before[3]):
-            yield pd.DataFrame([after] if before is None else [before, after],
-                               columns=["key", "hour", "total", "late_tallies", "late_total"])
-
-    changes = rows.groupBy("emit_id").applyInPandasWithState(
-        judge, "key string, hour long, total long, late_tallies long, late_total long",
-        "key string, value long, hour long, arrived long", "update", GroupStateTimeout.NoTimeout)
-    return changes.withColumn("hour", F.timestamp_micros("hour"))
+        "emit_id", F.struct("key", F.coalesce("value", F.lit(0)).cast("long").alias("value"),
+                            (emitted - F.pmod(emitted, F.lit(HOUR))).alias("hour")).alias("tally"),
+        F.struct(now.alias("read"), F.lit(None).cast("long").alias("arrived")).alias("row")
+    ).unionByName(arrivals.select("emit_id", F.struct(now.alias("read"), F.unix_micros("arrived_at").alias("arrived")).alias("row")),
+                  allowMissingColumns=True)
+    state = rows.groupBy("emit_id").agg(F.max("tally").alias("tally"), F.collect_set("row").alias("rows"))
+
+    def late(rows: Column) -> Column:
+        """Whether the tally is late going by these rows; null while it or its arrival is missing."""
+        arrived = F.array_min(F.transform(rows, lambda row: row.arrived))
+        known = F.exists(rows, lambda row: row.arrived.isNull())
+        return F.when(known, arrived > F.col("tally.hour") + (1 + late_hours) * HOUR)
+
+    judged = state.where("tally is not null").select(
+        "tally.*", late(F.filter("rows", lambda row: row.read != now)).alias("before"), late(F.col("rows")).alias("after"))
+    changed = judged.where(F.col("after").isNotNull() & ~F.col("after").eqNullSafe(F.col("before")))
+
+    def change(is_late: bool, value: Column) -> Column:
+        """What enters the late or the timely tallies, less what leaves them."""
+        return F.when(F.col("after") == is_late, value).otherwise(0) - F.when(F.col("before") == is_late, value).otherwise(0)
+
+    return changed.select(
+        "key", F.timestamp_micros("hour").alias("hour"), change(False, F.col("value")).alias("total"),
+        change(True, F.lit(1)).cast("long").alias("late_tallies"), change(True, F.col("value")).alias("late_total"))
 
 
 def matched_tallies_table(folder: str) -> ChangeTable:
