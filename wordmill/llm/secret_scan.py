@@ -6,21 +6,24 @@ hexadecimal runs.  Values in other credential contexts (``pwd: ...``,
 words, dates, repeats, keyboard walks and brute-force spans so that the product
 of their guesses is least.  Hard values are reported.  A word costs by its rank
 among the words of all texts, so that ordinary words are easy in any language.
+
+However many words there are, each text gets only the ranks of those that its
+own possible secrets hold: these are joined with the ranked words by Spark.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Mapping
 from math import log10
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
-from wordmill.llm.common import saved, text_slices, with_fields
+from wordmill.llm.common import numbered, saved, text_slices, with_fields
 
 ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -31,10 +34,11 @@ KINDS = ("assign", "access", "hex", "guess")
 SPANS = ArrayType(StructType().add("kind", StringType()).add("start", IntegerType()).add("end", IntegerType()))
 
 CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:api|access|private)[_-]?key|credentials?|bearer)\b["']?"""
-    r"""(?:\x20*(?::|=>?)\x20*|\x20+is\x20+)(?:"([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"'<>]{6,}))""", re.I | re.A)
+    r"""(?:pass(?:word|wd|phrase|code|wort)?|kennwort|mot\x20de\x20passe|contrase(?:ñ|n)a|clave|pwd|secret|token"""
+    r"""|(?:api|access|private)[_-]?key|credentials?|bearer)\b["']?"""
+    r"""(?:\x20*(?::|=>?)\x20*|\x20+(?:is|ist|est|es)\x20+)(?:"([^"\n]{6,})"|'([^'\n]{6,})'|([^\s"'<>]{6,}))""", re.I | re.A)
 CLOSING = ".,;:)]}"  # follows a value in prose or code
-HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "bearer")
+HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "bearer", "kennwort", "contrase", "clave")
 
 # Common password words, most used first.
 COMMON_WORDS = (
@@ -48,26 +52,22 @@ PROSE_WORDS = (
     "important", "required", "invalid", "incorrect", "missing", "expired", "wrong", "optional", "correct", "valid",
     "protected", "encrypted", "empty", "needed", "stored", "hidden", "changed", "different", "generated", "disabled",
 )
-KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
-LONGEST_UNIT = 32  # characters of a word, date, repeat or walk
-MOST_WORDS = 200_000  # ranked words, about 25 MB in each Python worker
+# Neighbouring keys, along the rows and down the columns of a keyboard, and the alphabet.
+KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz",
+            "1qaz", "2wsx", "3edc", "4rfv", "5tgb", "6yhn", "7ujm", "8ik", "9ol")
+LONGEST_UNIT = 32  # characters of a date, repeat, walk or word inside a run of letters; the run itself may be longer
+CHEAPEST = 0.3  # digits of guesses that any unit costs at least
 HARD = 9.0  # decimal digits of guesses from which a value counts as a secret
 
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                    r"|(?:0?[1-9]|[12]\d|3[01])[-/.](?:0?[1-9]|1[0-2])[-/.](?:(?:19|20)\d\d|\d\d)")
 # Scripts without spaces between words; credentials aren't written in them.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3000-\u30ff\u3400-\u9fff\uff00-\uff0f]+")
-_WORD = re.compile(r"\b[^\W\d_]{3,%d}\b" % LONGEST_UNIT)
-
-
-class Words(dict[str, int]):
-    """Ranks of lower-case words from 1.  Compared by identity, so that results for them can be cached."""
-
-    __hash__ = object.__hash__
-    __eq__ = object.__eq__
-
+_LETTERS = re.compile(r"[^\W\d_]{3,}")
+_WORD = re.compile(r"\b[^\W\d_]{3,}\b")
 
-WORDS = Words((word, i) for i, word in enumerate(COMMON_WORDS + PROSE_WORDS, 1))
+Words = Mapping[str, int]  # ranks of lower-case words, from 1
+WORDS = {word: i for i, word in enumerate(COMMON_WORDS + PROSE_WORDS, 1)}
 
 
 def _unit_cost(unit: str, words: Words) -> float | None:
@@ -92,6 +92,7 @@ def guess_digits(value: str, words: Words = WORDS, enough: float = float("inf"))
     keeps very long values cheap; the result is then at least that.
     """
     least = [0.0]
+    long_runs = {m.end(): m.start() for m in _LETTERS.finditer(value) if m.end() - m.start() > LONGEST_UNIT}
     for end in range(1, len(value) + 1):
         # A character guessed alone: ten digits, else a larger alphabet.
         best = least[end - 1] + (1.0 if value[end - 1].isdigit() else 1.5)
@@ -99,13 +100,15 @@ def guess_digits(value: str, words: Words = WORDS, enough: float = float("inf"))
             cost = _unit_cost(value[start:end], words)
             if cost is not None:
                 best = min(best, least[start] + cost)
+        if end in long_runs and (cost := _unit_cost(value[long_runs[end]:end], words)) is not None:
+            best = min(best, least[long_runs[end]] + cost)
         least.append(best)
-        if best >= enough and min(least[-LONGEST_UNIT:]) >= enough:
+        if best >= enough and min(least[-LONGEST_UNIT:]) >= enough and all(
+                least[start] >= enough for run_end, start in long_runs.items() if start < end < run_end):
             break
     return least[-1]
 
 
-@lru_cache(maxsize=4096)
 def _hard(value: str, least: float, words: Words) -> bool:
     return guess_digits(_UNSPACED.sub("", value).rstrip(CLOSING), words, least) >= least
 
@@ -115,12 +118,11 @@ def _has_hint(text: str) -> bool:
     return any(hint in low for hint in HINTS)
 
 
-def ranked_words(docs: DataFrame, text_col: str = "text", most: int = MOST_WORDS) -> Words:
-    """Ranks of the words of all texts by use, with the built-in ones.
+def ranked_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``(word, rank)``: all lower-case words of all texts, the most used first.
 
     Words in credential contexts don't count, nor do letters in mixed case, as
-    both may be secrets.  At most ``most`` words are kept, which bounds what is
-    sent to every task; rarer ones cost as much as random letters.
+    both may be secrets.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text_col):
@@ -135,17 +137,51 @@ def ranked_words(docs: DataFrame, text_col: str = "text", most: int = MOST_WORDS
 
     counted = docs.select(text_col).mapInArrow(count, "word string, n long")
     totals = saved(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    least, held = None, 0
-    for n, words in sorted(totals.groupBy("n").count().collect(), reverse=True):
-        if held + words > most:
-            break
-        least, held = n, held + words
-    ranks = Words(WORDS)
-    if least is not None:
-        used = sorted(totals.where(F.col("n") >= least).collect(), key=lambda row: (-row.n, row.word))
-        for rank, row in enumerate(used, 1):
-            ranks[row.word] = min(rank, ranks.get(row.word, rank))
-    return ranks
+    return numbered(totals, F.desc("n"), F.col("word"), name="rank").select("word", (F.col("rank") + 1).alias("rank"))
+
+
+def possible_words(text: str, least: float = HARD) -> set[str]:
+    """What could be a word in a value that :func:`find_secrets` scores, in lower case.
+
+    A value that is not hard splits into fewer than ``least / CHEAPEST`` units,
+    so later runs of letters don't matter, nor do the parts of runs too long
+    for so many units.
+    """
+    found, units = set(), int(least / CHEAPEST) + 1
+    if _has_hint(text):
+        for m in CONTEXT.finditer(text):
+            for _, run in zip(range(units), _LETTERS.finditer(_UNSPACED.sub("", m[m.lastindex]))):
+                low = run[0].lower()
+                found.add(low)
+                if len(low) <= units * LONGEST_UNIT:
+                    found.update(low[i:j] for i in range(len(low) - 2) for j in range(i + 3, min(i + LONGEST_UNIT, len(low)) + 1))
+    return found
+
+
+def _with_ranks(docs: DataFrame, text_col: str, least: float) -> DataFrame:
+    """``docs`` with ``_ranks``, the ranks of the words in each text's possible secrets; null without any.
+
+    Only texts that name a credential meet the ranks; the others stay where they are.
+    """
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, text_col):
+            pairs = {(hashlib.md5(text.encode()).hexdigest(), word)
+                     for text in batch.column(text_col).to_pylist() if text for word in possible_words(text, least)}
+            keys, words = zip(*pairs) if pairs else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(words, pa.string())], names=["_text", "word"])
+
+    pairs = docs.select(text_col).mapInArrow(wanted, "_text string, word string").distinct()
+    ranks = saved(pairs.join(ranked_words(docs, text_col), "word").groupBy("_text").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "rank"))).alias("_ranks")), "word-ranks")
+    hinted = F.coalesce(F.col(text_col).rlike(f"(?i){'|'.join(HINTS)}"), F.lit(False))
+    joined = docs.where(hinted).withColumn("_text", F.md5(text_col)).join(ranks, "_text", "left").drop("_text")
+    return joined.unionByName(docs.where(~hinted), allowMissingColumns=True)
+
+
+def _ranks(batch: pa.RecordBatch) -> Iterator[Words]:
+    """The words known for each text of a batch, with the built-in ones."""
+    for entries in batch.column("_ranks").to_pylist():
+        yield WORDS | {word: min(rank, WORDS.get(word, rank)) for word, rank in entries or ()}
 
 
 def find_secrets(text: str | None, least: float = HARD, words: Words = WORDS) -> list[tuple[str, int, int]]:
@@ -160,7 +196,7 @@ def find_secrets(text: str | None, least: float = HARD, words: Words = WORDS) ->
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     if _has_hint(text):
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
-        taken = bytearray(len(text))
+        taken, hard = bytearray(len(text)), {}
         for start, _, end in found:
             taken[start:end] = b"\1" * (end - start)
         for m in CONTEXT.finditer(text):
@@ -170,7 +206,10 @@ def find_secrets(text: str | None, least: float = HARD, words: Words = WORDS) ->
                 last = end if m.lastindex < 3 else start + len(text[start:end].rstrip(CLOSING))
                 secret = 0 in taken[start:last]
             else:
-                secret = _hard(text[start:end], least, words)
+                value = text[start:end]
+                if value not in hard:
+                    hard[value] = _hard(value, least, words)
+                secret = hard[value]
             if secret:
                 found.append((start, 3, end))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
@@ -182,18 +221,17 @@ def scan(docs: DataFrame, least: float = HARD, text_col: str = "text") -> DataFr
     A null or empty text has none.  Rows keep their columns; one called
     ``secrets`` is replaced.  The texts are read twice, first for their words.
     """
-    words = docs.sparkSession.sparkContext.broadcast(ranked_words(docs, text_col))
     kept = [c for c in docs.columns if c.lower() != "secrets"]
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text_col):
-            spans = [[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t, least, words.value)]
-                     for t in batch.column(text_col).to_pylist()]
+            spans = [[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(text, least, words)]
+                     for text, words in zip(batch.column(text_col).to_pylist(), _ranks(batch))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(spans, kind)], names=[*kept, "secrets"])
 
     source = docs.select(*kept)
-    return source.mapInArrow(find, with_fields(source, secrets=SPANS))
+    return _with_ranks(source, text_col, least).mapInArrow(find, with_fields(source, secrets=SPANS))
 
 
 def redact(text: str | None, least: float = HARD, mark: str = "[{}]", words: Words = WORDS) -> str | None:
@@ -214,12 +252,13 @@ def redacted(docs: DataFrame, least: float = HARD, text_col: str = "text") -> Da
 
     The texts are read twice, first for their words.
     """
-    words = docs.sparkSession.sparkContext.broadcast(ranked_words(docs, text_col))
-    at = docs.columns.index(text_col)
+    names = docs.columns
+    at = names.index(text_col)
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text_col):
-            texts = pa.array([redact(t, least, words=words.value) for t in batch.column(text_col).to_pylist()], pa.string())
-            yield batch.set_column(at, text_col, texts)
+            texts = [redact(text, least, words=words) for text, words in zip(batch.column(text_col).to_pylist(), _ranks(batch))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:at], pa.array(texts, pa.string()), *batch.columns[at + 1:-1]],
+                                             names=names)
 
-    return docs.mapInArrow(mask, docs.schema)
+    return _with_ranks(docs, text_col, least).mapInArrow(mask, docs.schema)
