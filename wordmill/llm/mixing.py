@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
-from wordmill.llm.common import WORD_PATTERN, numbered
+from wordmill.llm.common import WORD_PATTERN, numbered, saved
 
 HASH_BINS = 4096  # steps of a source's hash line
 
@@ -84,6 +84,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
              F.min(F.abs(F.col("upto") - wanted)).alias("off"), F.first(wanted).alias("wanted"))
         .withColumn("cut", F.when(F.col("off") < F.col("wanted"), F.col("cut")).otherwise(-1))
     )
+    # Stored, so that Spark knows their size and moves them to the documents rather than the reverse.
+    cuts = saved(cuts.select("source", "source_size", "target", "whole", "cut"), "source-cuts")
     return (
         sized.alias("d").join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")))
         .select(F.col("id").alias(id_col), "d.source", "size", "source_size", "target",
