@@ -25,9 +25,10 @@ ROUNDS = 8
 DAYS_FROM, DAYS = date(1900, 1, 1), 73_049  # 1900 to 2099
 KINDS = ("card", "ip", "date", "phone", "email")
 
-# Of a longer run before an "@", the last 64 characters are the local part.
+BLOCK = 64  # characters of an address that are permuted together
+
 _FOUND = re.compile(
-    r"(?P<email>[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
+    r"(?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)"
     r"|(?<![\w-])(?P<date>\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?![\w-])"
     r"|(?<![\w-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
@@ -113,19 +114,24 @@ def _date(text: str, key: bytes, back: bool) -> str | None:
 def _email(text: str, key: bytes, back: bool) -> str:
     """Letters and digits of the local part change within their class; the domain stays."""
     local, at, domain = text.partition("@")
+    blocks = (local[i:i + BLOCK] for i in range(0, len(local), BLOCK))
+    return "".join(_relettered(block, key, f"email{i or ''}", back) for i, block in enumerate(blocks)) + at + domain
+
+
+def _relettered(text: str, key: bytes, tweak: str, back: bool) -> str:
     classes = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-    radix = [next((c for c in classes if char in c), None) for char in local]
+    radix = [next((c for c in classes if char in c), None) for char in text]
     value, size = 0, 1
-    for char, group in zip(local, radix):
+    for char, group in zip(text, radix):
         if group:
             value, size = value * len(group) + group.index(char), size * len(group)
-    value, new = permute(value, size, key, "email" + "".join("-" if g is None else g[0] for g in radix), back), []
-    for char, group in reversed([*zip(local, radix)]):
+    value, new = permute(value, size, key, tweak + "".join("-" if g is None else g[0] for g in radix), back), []
+    for char, group in reversed([*zip(text, radix)]):
         if group:
             value, index = divmod(value, len(group))
             char = group[index]
         new.append(char)
-    return "".join(reversed(new)) + at + domain
+    return "".join(reversed(new))
 
 
 def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | None:

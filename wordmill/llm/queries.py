@@ -2,15 +2,32 @@
 
 from __future__ import annotations
 
+import secrets
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from wordmill.llm import (exact_duplicates, fingerprints, language, lexical_search, main_text, manifest, mixing,
                           near_duplicates, neighbours, packing, pseudonyms, secret_scan, url_filter)
-from wordmill.session import new_scratch_dir, read_table
+from wordmill.session import new_scratch_dir, read_table, shared_dir
+from wordmill.sinks import fs
 
-PSEUDONYM_KEY = "documents-v1"  # runs that should stay linked share it
+PSEUDONYM_KEY = "spark.wordmill.pseudonymKey"  # session setting
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret key of the session's setting, else one drawn at random and kept in the shared folder.
+
+    Pseudonyms of runs with the same key stay linked, and can be reversed by
+    whoever has it.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, None)
+    if key:
+        return key
+    path = f"{shared_dir(spark)}/wordmill/pseudonym-key"
+    if not fs.exists(spark, path):
+        fs.create_new(spark, path, secrets.token_hex(32))
+    return fs.read_small_text(spark, path)
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +75,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with personal numbers, dates and addresses replaced by linked pseudonyms."""
-    docs = pseudonyms.pseudonymised(read_table(spark, tables_dir, "documents").select("doc_id", "text"), PSEUDONYM_KEY)
+    docs = pseudonyms.pseudonymised(read_table(spark, tables_dir, "documents").select("doc_id", "text"), pseudonym_key(spark))
     return docs.select("doc_id", "text", F.size("pii_kinds").cast("long").alias("n_replaced"), "pii_kinds")
 
 
