@@ -7,6 +7,8 @@ columns of the documents table.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wordmill.llm import language, mixing, near_duplicates, packing, secret_scan
@@ -14,10 +16,15 @@ from wordmill.llm.common import saved
 from wordmill.session import read_table
 
 
-def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language: no text, or no letter in it."""
-    judged = language.identify(docs, language.language_samples(docs))
-    return judged.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str, wanted: Collection[str] | None = None) -> DataFrame:
+    """Set each document's language to the identified one, and drop documents without or outside ``wanted``.
+
+    A document has no language if it has no letter.  By default all others stay.
+    """
+    judged = language.identify(docs, language.language_samples(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
+    if wanted is not None:
+        judged = judged.where(F.col("lang_pred").isin(*wanted))
+    return judged.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
