@@ -17,7 +17,9 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import reduce
 from math import log10
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -173,7 +175,9 @@ def _with_ranks(docs: DataFrame, text_col: str, least: float) -> DataFrame:
     pairs = docs.select(text_col).mapInArrow(wanted, "_text string, word string").distinct()
     ranks = saved(pairs.join(ranked_words(docs, text_col), "word").groupBy("_text").agg(
         F.map_from_entries(F.collect_list(F.struct("word", "rank"))).alias("_ranks")), "word-ranks")
-    hinted = F.coalesce(F.col(text_col).rlike(f"(?i){'|'.join(HINTS)}"), F.lit(False))
+    # As an array's only element, the text is put in lower case once and not for every hint.
+    hinted = F.exists(F.array(F.coalesce(F.lower(text_col), F.lit(""))), lambda low: reduce(
+        or_, (F.contains(low, F.lit(hint)) for hint in HINTS)))
     joined = docs.where(hinted).withColumn("_text", F.md5(text_col)).join(ranks, "_text", "left").drop("_text")
     return joined.unionByName(docs.where(~hinted), allowMissingColumns=True)
 
