@@ -16,9 +16,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
-# A paragraph is a line, or 16 words of a longer one, so that texts without
-# line breaks have parts to compare as well.
-PARAGRAPH = r"(?:[^\s]++[^\S\n]*+){1,16}+"
+# A paragraph is a line.  Lines of more than this many words are cut into parts
+# of about as many, so that texts without line breaks can be compared as well.
+WORDS = 16
 CHECK = (1 << 24) - 1  # low bits of a digest that confirm the rest
 PLACES = (24, 28, 32)  # where a digest holds its three choices among 16 cells each
 GROUP = 36  # where it holds its group of cells
@@ -38,9 +38,26 @@ def _checked(digest: Column) -> Column:
     return own.bitwiseOR(F.xxhash64(own).bitwiseAND(CHECK))
 
 
+def _parts(line: Column) -> Column:
+    """The line, or parts of a long one that end where a hash of two neighbouring words says so.
+
+    The cuts depend on nothing else, so an inserted word changes only the parts around it.
+    """
+    def cut(words: Column) -> Column:
+        ends = F.filter(F.sequence(F.lit(1), F.size(words)), lambda end: (end == F.size(words)) | (
+            F.xxhash64(F.get(words, end - 2), F.get(words, end - 1)).bitwiseAND(WORDS - 1) == 0))
+        return _let(ends, lambda ends: F.transform(ends, lambda end, i: _let(
+            F.coalesce(F.get(ends, i - 1), F.lit(0)),
+            lambda start: F.array_join(F.slice(words, start + 1, end - start), ""))))
+
+    words = F.regexp_extract_all(line, F.lit(r"\S++\s*+"), 0)
+    return _let(words, lambda words: F.when(F.size(words) <= WORDS, F.array(line)).otherwise(cut(words)))
+
+
 def digests(text: Column) -> Column:
     """Distinct digests of a text's paragraphs; none for null, empty or blank text."""
-    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), 0)
+    lines = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S[^\n]*+"), 0)
+    parts = F.flatten(F.transform(lines, _parts))
     return F.array_distinct(F.transform(parts, lambda part: _let(F.xxhash64(part), _checked)))
 
 
@@ -66,19 +83,19 @@ def _subtracted(left: Column, right: Column) -> Column:
 
 
 def _peeled(cells: Column) -> Column:
-    """How many digests a group of subtracted cells gives away; -1 if some stay hidden."""
+    """The digests that a group of subtracted cells gives away; null if some stay hidden."""
     def peel(state: Column, _: Column) -> Column:
         alone = F.array_distinct(F.filter(state["cells"], lambda cell: (cell != 0) & (cell == _checked(cell))))
         step = _let(alone, lambda keys: F.when(F.size(keys) == 0, F.struct(
             state["cells"].alias("cells"), state["found"].alias("found"), F.lit(True).alias("over"))).otherwise(F.struct(
-                _subtracted(state["cells"], _cells(keys)).alias("cells"), (state["found"] + F.size(keys)).alias("found"),
+                _subtracted(state["cells"], _cells(keys)).alias("cells"), F.concat(state["found"], keys).alias("found"),
                 F.lit(False).alias("over"))))
         return F.when(state["over"], state).otherwise(step)
 
-    start = F.struct(cells.alias("cells"), F.lit(0).alias("found"), F.lit(False).alias("over"))
+    start = F.struct(cells.alias("cells"), F.array().cast("array<long>").alias("found"), F.lit(False).alias("over"))
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(PEELS)), start, peel,
-        lambda end: F.when(F.exists(end["cells"], lambda cell: cell != 0), -1).otherwise(end["found"]))
+        lambda end: F.when(~F.exists(end["cells"], lambda cell: cell != 0), end["found"]))
 
 
 def sketch(text: Column) -> Column:
@@ -86,8 +103,8 @@ def sketch(text: Column) -> Column:
     return _let(digests(text), lambda keys: F.struct(keys.alias("keys"), _cells(keys).alias("cells")))
 
 
-def differing(left: Column, right: Column) -> Column:
-    """Number of digests in one of two sketched texts only, recovered by peeling.
+def recovered(left: Column, right: Column) -> Column:
+    """The digests that only one of two sketched texts has, recovered by peeling.
 
     When the smallest sketches fail, the keys are dealt into groups of cells,
     and into more than twice as many after each further failure.  Null if
@@ -113,20 +130,24 @@ def differing(left: Column, right: Column) -> Column:
             return _let(F.filter(keys, lambda key: group_of(key) == group), _cells)
 
         parts = F.sequence(F.lit(0), ((groups - 1) / width).cast("int"))
-        found = F.flatten(F.transform(parts, lambda part: _let(
+        # Null as soon as one group fails.
+        return F.flatten(F.flatten(F.transform(parts, lambda part: _let(
             F.struct(part_of("left", part), part_of("right", part)), lambda keys: F.transform(
                 groups_in(part), lambda group: _let(
-                    _subtracted(own(keys["left"], group), own(keys["right"], group)), _peeled)))))
-        return F.aggregate(found, F.lit(0), lambda total, n: F.when((total < 0) | (n < 0), -1).otherwise(total + n))
+                    _subtracted(own(keys["left"], group), own(keys["right"], group)), _peeled))))))
 
     def solve(pair: Column) -> Column:
         enough = F.floor((F.size(pair["left"]["keys"]) + F.size(pair["right"]["keys"])) / PER_GROUP).cast("int")
         sizes = F.array(*(enough * 2 ** i + 2 ** (i + 1) - 1 for i in range(8)))
         first = _let(_subtracted(pair["left"]["cells"], pair["right"]["cells"]), _peeled)
-        return F.aggregate(sizes, first, lambda found, groups: F.when(found >= 0, found).otherwise(attempt(pair, groups)))
+        return F.aggregate(sizes, first, lambda found, groups: F.coalesce(found, attempt(pair, groups)))
+
+    return _let(F.struct(left.alias("left"), right.alias("right")), solve)
 
-    found = _let(F.struct(left.alias("left"), right.alias("right")), solve)
-    return F.nullif(found, F.lit(-1))
+
+def differing(left: Column, right: Column) -> Column:
+    """Number of digests that only one of two sketched texts has; see :func:`recovered`."""
+    return F.array_size(recovered(left, right))
 
 
 def likeness(left: Column, right: Column) -> Column:
