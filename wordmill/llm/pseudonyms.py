@@ -2,13 +2,14 @@
 
 A validated value is mapped to another valid value of the same format by a
 keyed permutation (a Feistel network over the value's own domain).  The same
-value gives the same pseudonym in every document, so records stay linked, and
-the key's holder can reverse it.
+value gives the same pseudonym in every document, however it is written there,
+so records stay linked, and the key's holder can reverse it.
 """
 
 from __future__ import annotations
 
 import hmac
+import ipaddress
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -23,17 +24,23 @@ from wordmill.llm.common import text_slices, with_fields
 
 ROUNDS = 8
 DAYS_FROM, DAYS = date(1900, 1, 1), 73_049  # 1900 to 2099
-KINDS = ("card", "ip", "date", "phone", "email")
+# Country calling codes of one and two digits; all others have three.
+SHORT_CALLING_CODES = frozenset(
+    "1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 "
+    "90 91 92 93 94 95 98".split())
 
 BLOCK = 64  # characters of an address that are permuted together
 
 _FOUND = re.compile(
     r"(?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?<![\w.])(?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)"
-    r"|(?<![\w-])(?P<date>\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?![\w-])"
+    r"|(?<![\w:.])(?P<ipv6>(?=[\dA-Fa-f]{0,4}:)[\dA-Fa-f]{0,4}(?::[\dA-Fa-f]{0,4}){2,7})(?![\w:]|\.\d)"
+    r"|(?<!\w)(?P<iban>[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?))(?!\w)"
+    r"|(?<![\w-])(?P<date>\d{4}[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-]\d{4})(?![\w-])"
+    r"|(?<![\w-])(?P<ssn>\d{3}-\d\d-\d{4})(?![\w-])"
     r"|(?<![\w-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])"
     r"|(?<!\w)(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}"
-    r"|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)",
+    r"|\d{3}[ .-]\d{3}[ .-]\d{4})(?!\w)",
     re.A,
 )
 
@@ -78,37 +85,88 @@ def _refill(pattern: str, characters: str, slots: str = "0123456789") -> str:
     return "".join(next(following) if c in slots else c for c in pattern)
 
 
-@lru_cache(maxsize=1)
-def _late_days() -> list[int]:
-    """Days after the 12th of a month, which no other order of day and month can mean."""
-    return [place for place in range(DAYS) if (DAYS_FROM + timedelta(place)).day > 12]
+@lru_cache(maxsize=2)
+def _days(late: bool) -> list[int]:
+    """Days up to the 12th of a month, or the later ones, which no other order of day and month can mean."""
+    return [place for place in range(DAYS) if ((DAYS_FROM + timedelta(place)).day > 12) == late]
 
 
 def _date(text: str, key: bytes, back: bool) -> str | None:
-    """Day first, or month first where only that is valid; the pseudonym is then also valid in that order only."""
-    month_first = False
-    if text[4:5] == "-":
-        year, month, day, form = *map(int, text.split("-")), "{0:04}-{1:02}-{2:02}"
+    """Year first, day first, or month first where only that is valid.
+
+    Days after the 12th change places among themselves, so that a pseudonym
+    can be read in the order of its original only.
+    """
+    one, two, three = map(int, re.split(r"[./-]", text))
+    marks = re.sub(r"\d", "", text)
+    if one > 999:
+        year, month, day, form = one, two, three, "{0:04}%s{1:02}%s{2:02}"
+    elif two > 12:
+        month, day, year, form = one, two, three, "{1:02}%s{2:02}%s{0:04}"
     else:
-        day, month, year = map(int, re.split(r"[./]", text))
-        month_first = month > 12
-        if month_first:
-            day, month = month, day
-        marks = re.sub(r"\d", "", text)
-        form = ("{1:02}%s{2:02}%s{0:04}" if month_first else "{2:02}%s{1:02}%s{0:04}") % (*marks,)
+        day, month, year, form = one, two, three, "{2:02}%s{1:02}%s{0:04}"
     try:
         place = (date(year, month, day) - DAYS_FROM).days
     except ValueError:
         return None
     if not 0 <= place < DAYS:
         return None
-    if month_first:
-        late = _late_days()
-        place = late[permute(bisect_left(late, place), len(late), key, "month first", back)]
-    else:
-        place = permute(place, DAYS, key, "date", back)
-    new = DAYS_FROM + timedelta(place)
-    return form.format(new.year, new.month, new.day)
+    days = _days(day > 12)
+    new = DAYS_FROM + timedelta(days[permute(bisect_left(days, place), len(days), key, "date", back)])
+    return (form % (*marks,)).format(new.year, new.month, new.day)
+
+
+def _phone(text: str, key: bytes, back: bool) -> str:
+    """The calling code stays, and so does a 0 in brackets, which is not dialled with it."""
+    start = 0
+    if text[0] == "+":
+        digits = re.sub(r"\D", "", text)
+        left = next((n for n in (1, 2) if digits[:n] in SHORT_CALLING_CODES), 3)
+        while left:
+            left -= text[start].isdigit()
+            start += 1
+        start += len(re.match(r"(?:[ .-]?\(0\))?", text[start:])[0])
+    own = re.sub(r"\D", "", text[start:])
+    return text[:start] + _refill(text[start:], str(permute(int(own), 10 ** len(own), key, "phone", back)).zfill(len(own)))
+
+
+def _ipv6(text: str, key: bytes, back: bool) -> str | None:
+    """Addresses of the first 64-bit block, such as ``::1``, name no machine and stay."""
+    try:
+        value = int(ipaddress.IPv6Address(text))
+    except ValueError:
+        return None
+    if value < 1 << 64 or not re.search(r"\d", text):
+        return None
+    return str(ipaddress.IPv6Address(permute(value, 1 << 128, key, "ipv6", back)))
+
+
+def _iban_rest(text: str) -> int:
+    """An account number's remainder modulo 97, which is 1 if its check digits are right."""
+    return int("".join(str(int(char, 36)) for char in text[4:] + text[:4])) % 97
+
+
+def _iban(text: str, key: bytes, back: bool) -> str | None:
+    """The country stays; words in capitals after the number are no part of it."""
+    plain = text.replace(" ", "")
+    if _iban_rest(plain) != 1:
+        shorter, space, word = text.rpartition(" ")
+        new = _iban(shorter, key, back) if len(shorter) > 14 else None
+        return new and new + space + word
+    body = _relettered(plain[4:], key, "iban" + plain[:2], back)
+    check = 98 - _iban_rest(f"{plain[:2]}00{body}")
+    return _refill(text, f"{plain[:2]}{check:02}{body}", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+
+
+def _ssn(text: str, key: bytes, back: bool) -> str | None:
+    """Social security numbers; areas 000, 666 and from 900, group 00 and serial 0000 are never given out."""
+    area, group, serial = map(int, text.split("-"))
+    if area in (0, 666) or area > 899 or not group or not serial:
+        return None
+    place = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+    place, serial = divmod(permute(place, 898 * 99 * 9999, key, "ssn", back), 9999)
+    area, group = divmod(place, 99)
+    return f"{area + 1 + (area > 664):03}-{group + 1:02}-{serial + 1:04}"
 
 
 def _email(text: str, key: bytes, back: bool) -> str:
@@ -136,8 +194,8 @@ def _relettered(text: str, key: bytes, tweak: str, back: bool) -> str:
 
 def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | None:
     """The value's pseudonym in its own format, or None if it isn't a valid ``kind``."""
-    digits = re.sub(r"\D", "", text)
     if kind == "card":
+        digits = re.sub(r"\D", "", text)
         if luhn_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
             return None
         body = str(permute(int(digits[:-1]), 10 ** (len(digits) - 1), key, "card", back)).zfill(len(digits) - 1)
@@ -147,13 +205,7 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str | Non
         if max(parts) > 255:
             return None
         return ".".join(map(str, permute(int.from_bytes(bytes(parts), "big"), 2 ** 32, key, "ip", back).to_bytes(4, "big")))
-    if kind == "date":
-        return _date(text, key, back)
-    if kind == "phone":
-        start = re.match(r"\+\d{1,3}(?=[ .(-])|", text).end()  # the country stays
-        own = re.sub(r"\D", "", text[start:])
-        return text[:start] + _refill(text[start:], str(permute(int(own), 10 ** len(own), key, "phone", back)).zfill(len(own)))
-    return _email(text, key, back)
+    return {"date": _date, "phone": _phone, "ipv6": _ipv6, "iban": _iban, "ssn": _ssn, "email": _email}[kind](text, key, back)
 
 
 def pseudonymise(text: str | None, key: bytes, back: bool = False) -> tuple[str | None, list[str]]:
@@ -175,8 +227,8 @@ def pseudonymise(text: str | None, key: bytes, back: bool = False) -> tuple[str
 def pseudonymised(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with personal values of ``text_col`` replaced and ``pii_kinds`` appended.
 
-    ``pii_kinds`` lists what was replaced (card, ip, date, phone, email), in
-    text order.  Numbers that fail their check digit or range are left alone.
+    ``pii_kinds`` lists what was replaced (card, ip, ipv6, iban, date, ssn,
+    phone, email), in text order.  Numbers that fail their check digit or range are left alone.
     Null and empty texts stay as they are, with an empty list.  A column
     called ``pii_kinds`` is replaced; all rows stay.
     """
