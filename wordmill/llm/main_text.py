@@ -3,8 +3,9 @@
 Markup is stripped, one text block a line.  Each line weighs as much as it
 holds running text; menus, adverts and other page furniture weigh nothing.
 Weights are summed over a sliding window.  The text begins where the sum
-surges and ends where it dives.  Stretches with nothing but furniture between
-them are one, and the heaviest is kept.
+surges and ends where it dives.  Stretches with nothing but furniture or short
+lines between them are one, and the heaviest is kept.  On a page where nothing
+surges, any text will do.
 
 An ``<article>`` or ``<main>`` is a text of its own, apart from what surrounds
 it.  Its lines weigh more, but a teaser loses against a longer text around it.
@@ -16,6 +17,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -49,6 +51,15 @@ _TOKEN = re.compile(
 _LABELS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|\b(hidden)\b|aria-hidden\s*=\s*[\"']?(true)", re.I)
 
 
+class Line(NamedTuple):
+    """A text block of a page."""
+
+    text: str
+    weight: int  # characters outside links unless within an article; 0 for furniture
+    article: int  # counts from 1, nested ones with the outermost; 0 is outside
+    furniture: bool
+
+
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether a tag opens page furniture. An article's own header belongs to it."""
     if tag in FURNITURE_TAGS:
@@ -61,14 +72,9 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         for found in _LABELS.findall(attributes))
 
 
-def page_lines(page: str) -> list[tuple[str, int, int]]:
-    """Text blocks in page order: ``(text, weight, number of its article)``.
-
-    The weight is the number of characters, outside links unless within an
-    article, and 0 for furniture.  Articles count from 1, nested ones with the
-    outermost; 0 is outside.
-    """
-    lines: list[tuple[str, int, int]] = []
+def page_lines(page: str) -> list[Line]:
+    """Text blocks in page order."""
+    lines: list[Line] = []
     parts: list[str] = []
     linked = 0
     open_tags: list[tuple[str, bool]] = []  # tags and whether they are furniture
@@ -79,8 +85,8 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, 0 if furniture else len(text) if article else max(0, len(text) - linked),
-                          articles if article else 0))
+            weight = 0 if furniture else len(text) if article else max(0, len(text) - linked)
+            lines.append(Line(text, weight, articles if article else 0, furniture > 0))
         parts.clear()
         linked = 0
 
@@ -127,26 +133,32 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
     return lines
 
 
-def _heaviest(lines: list[tuple[str, int, int]], window: int, surge: int) -> tuple[int, list[tuple[str, int, int]]]:
-    """The heaviest stretch from a surge of the window sums to their dive, with its weight."""
-    weights = [weight for _, weight, _ in lines]
+def _belongs_between(line: Line) -> bool:
+    """Whether a line between two stretches leaves them one text: furniture, or a short line that announces none."""
+    return line.furniture or line.weight > 0 and not FURNITURE_WORDS.intersection(re.findall(r"[a-z]+", line.text.lower()))
+
+
+def _heaviest(lines: list[Line], window: int, surge: int) -> tuple[int, list[Line]]:
+    """The heaviest stretch from a surge of the window sums to their dive, with its weight.
+
+    Lines that are links altogether stay where text surrounds them closely.
+    """
+    weights = [line.weight for line in lines]
     sums = [sum(weights[i: i + window]) for i in range(len(weights))]
-    stretches: list[tuple[int, int]] = []
-    start = None
+    stretches: list[list[Line]] = []
+    start, end = None, 0
     for i in range(len(lines) + 1):
         if start is None:
             if i < len(lines) and sums[i] >= surge and weights[i]:
                 start = i
-                if stretches and not any(weights[stretches[-1][1]: i]):
-                    start = stretches.pop()[0]  # only furniture lies between
         elif i == len(lines) or not sums[i]:
-            stretches.append((start, i))
-            start = None
-    held = [sum(weights[a:b]) for a, b in stretches]
-    if not held:
-        return 0, []
-    best = held.index(max(held))
-    return held[best], lines[slice(*stretches[best])]
+            found, between = lines[start:i], lines[end:start]
+            if stretches and (all(map(_belongs_between, between)) or not any(weights[end:start])):
+                stretches[-1] += [line for line in between if line.weight] + found
+            else:
+                stretches.append(found)
+            start, end = None, i
+    return max(((sum(line.weight for line in found), found) for found in stretches), key=lambda held: held[0], default=(0, []))
 
 
 def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str:
@@ -154,16 +166,19 @@ def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str
     if not page:
         return ""
     lines = page_lines(page)
-    around, found = _heaviest([line for line in lines if not line[2]], window, surge)
+    outside = [line for line in lines if not line.article]
+    around, found = _heaviest(outside, window, surge)
     # The extra weight lets an article of a few words surge too.
-    inside = [(text, weight and ARTICLE * weight + surge, number) for text, weight, number in lines if number]
+    inside = [line._replace(weight=line.weight and ARTICLE * line.weight + surge) for line in lines if line.article]
     articles: Counter[int] = Counter()
-    for _, weight, number in inside:
-        articles[number] += weight
+    for line in inside:
+        articles[line.article] += line.weight
     # Many teasers don't add up to a main text, so each article competes alone.
     if max(articles.values(), default=0) > around:
         found = _heaviest(inside, window, surge)[1]
-    return "\n\n".join(text for text, weight, _ in found if weight)
+    if not found:
+        found = _heaviest(outside, window, 1)[1]
+    return "\n\n".join(line.text for line in found if not line.furniture)
 
 
 def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:
