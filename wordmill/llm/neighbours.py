@@ -3,12 +3,15 @@
 Vectors are cut in two halves, each half is quantised by a codebook of its own,
 and a vector is filed under its pair of centroids.  A query visits the pairs in
 order of summed distance, taken from a heap, until they hold enough vectors;
-those are scored exactly.
+those are scored exactly.  The codebooks grow with the table, so that cells
+don't.  Each vector moves once, to its cell; queries are sent to the cells and
+stream past the vectors there.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,9 +19,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
-CENTROIDS = 8  # per half
+CENTROIDS = range(8, 1025)  # per half, for small to very large tables
+PER_CELL = 4096  # vectors in a cell on average, once the table is large enough
 VISITED = 0.75  # share of all vectors that a query's cells hold, at least; less costs recall where vectors hardly cluster
-SAMPLE = 10_000  # vectors the codebooks are fitted to, about
+SAMPLE = 10_000  # vectors the codebooks are fitted to, about, and 40 for every centroid of larger ones
 VECTOR_BLOCK, QUERY_BLOCK = 8192, 2048  # rows scored against each other at once
 
 
@@ -63,7 +67,24 @@ def cells_to_visit(first: np.ndarray, second: np.ndarray, counts: np.ndarray, wa
     return cells
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, centroids: int = CENTROIDS, visited: float = VISITED,
+def best_of_cell(ids: np.ndarray, matrix: np.ndarray, asking: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best of a cell's vectors for each query, leaving out the query's own."""
+    found, asked_by, scores = [], [], []
+    vectors = np.stack(asking["vector"])
+    for query, vector, row in zip(asking["id"].to_numpy(), vectors, vectors @ matrix.T):
+        row[ids == query] = -np.inf
+        least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
+        close = np.flatnonzero((row >= least - 1e-9 * abs(least)) if least > -np.inf else row > -np.inf)
+        # Summed row by row, so that equal vectors score exactly alike.
+        exact = (matrix[close] * vector).sum(axis=1)
+        best = np.lexsort((ids[close], -exact))[:k]
+        found.append(ids[close][best])
+        scores.append(exact[best])
+        asked_by.append(np.full(len(best), query))
+    return pd.DataFrame({"query_id": np.concatenate(asked_by), "id": np.concatenate(found), "score": np.concatenate(scores)})
+
+
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, centroids: int | None = None, visited: float = VISITED,
             sample: int = SAMPLE, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank`` from 1, the id column and ``score``.
 
@@ -74,7 +95,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, centroids: int =
     would be left.  Null, zero and non-finite vectors and null ids take no
     part, nor do vectors whose length is not the commonest.  Repeated rows of
     one id count once.  The codebooks are fitted to about ``sample`` vectors
-    chosen by hash; every vector is indexed.
+    chosen by hash, or 40 for each of the ``centroids`` per half if that is
+    more; every vector is indexed.
     """
     spark = vectors.sparkSession
     rows = vectors.select(
@@ -88,6 +110,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, centroids: int =
     width, total = sizes
     rows = rows.where(F.size("vector") == width)
 
+    if centroids is None:
+        centroids = min(max(CENTROIDS[0], math.ceil(math.sqrt(total / PER_CELL))), CENTROIDS[-1])
+    sample = max(sample, 40 * centroids)
     bins = 1 << 20
     drawn = F.pmod(F.xxhash64("id"), F.lit(bins)) < max(1, min(bins, bins * sample // total))
     drawn_rows = rows.where(drawn).orderBy("id").select("vector").collect() or rows.select("vector").limit(1).collect()
@@ -115,41 +140,35 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, centroids: int =
                 yield frame[["id", "vector", "cell"]]
 
     asked = rows.where("query").mapInPandas(plan_visits, "id long, vector array<double>, cell array<int>")
-    queries = asked.count()
-    # Cells are cut into blocks, so that no task scores more than one block of
-    # vectors against one block of queries, however full a cell is.
-    vector_blocks = F.lit([int(-(-c // VECTOR_BLOCK)) or 1 for c in counts])[F.col("cell")]
-    query_blocks = -(-queries // QUERY_BLOCK) or 1
-    sides = [
-        filed.select("id", "vector", "cell", F.pmod(F.xxhash64("id"), vector_blocks).cast("int").alias("v"),
-                     F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("q")),
-        asked.select("id", "vector", F.explode("cell").alias("cell"),
-                     F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("q"))
-        .withColumn("v", F.explode(F.sequence(F.lit(0), vector_blocks - 1))),
-    ]
-
-    def score(stored: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        found, asked_by, scores = [], [], []
-        if len(stored) and len(asking):
-            stored = stored.drop_duplicates("id")
-            ids, matrix = stored["id"].to_numpy(), np.stack(stored["vector"])
-            vectors = np.stack(asking["vector"])
-            for query, vector, row in zip(asking["id"].to_numpy(), vectors, vectors @ matrix.T):
-                row[ids == query] = -np.inf
-                least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-                close = np.flatnonzero((row >= least - 1e-9 * abs(least)) if least > -np.inf else row > -np.inf)
-                # Summed row by row, so that equal vectors score exactly alike.
-                exact = (matrix[close] * vector).sum(axis=1)
-                best = np.lexsort((ids[close], -exact))[:k]
-                found.append(ids[close][best])
-                scores.append(exact[best])
-                asked_by.append(np.full(len(best), query))
-        columns = {"query_id": asked_by, "id": found, "score": scores}
-        return pd.DataFrame({name: np.concatenate(parts) if parts else [] for name, parts in columns.items()})
-
-    keys = ("cell", "v", "q")
-    scored = sides[0].groupBy(*keys).cogroup(sides[1].groupBy(*keys)).applyInPandas(
-        score, "query_id long, id long, score double")
+    # Large cells are cut into blocks, so that a task holds one block of vectors at a time, however full a cell is.
+    blocks = F.lit([int(-(-c // VECTOR_BLOCK)) or 1 for c in counts])[F.col("cell")]
+    stored = filed.select("id", "vector", "cell", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"),
+                          F.lit(False).alias("asks"))
+    asking = asked.select("id", "vector", F.explode("cell").alias("cell")).select(
+        "*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), F.lit(True).alias("asks"))
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each block's vectors come first, then the queries."""
+        at, held, matrix = None, None, None
+        for frame in frames:
+            for key, rows in frame.groupby(["cell", "block"], sort=False):
+                if key != at:
+                    at, held, matrix = key, frame.iloc[:0], None
+                asks = rows["asks"].to_numpy()
+                if not asks.all():
+                    held = pd.concat([held, rows[~asks]]).drop_duplicates("id")
+                queries = rows[asks]
+                if not len(held) or not len(queries):
+                    continue
+                if matrix is None:
+                    matrix = np.stack(held["vector"])
+                for start in range(0, len(queries), QUERY_BLOCK):
+                    yield best_of_cell(held["id"].to_numpy(), matrix, queries.iloc[start: start + QUERY_BLOCK], k)
+
+    # A fixed number of partitions: adaptive execution would join them by their size, not by their work.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    scored = stored.unionByName(asking).repartition(partitions, "cell", "block").sortWithinPartitions(
+        "cell", "block", "asks").mapInPandas(score, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (
         scored.repartition("query_id").dropDuplicates(["query_id", "id"])
