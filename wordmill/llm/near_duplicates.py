@@ -125,16 +125,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
     """The pairs (``a``, ``b``) that share ``percent`` of their shingles.
 
     Each text is fetched once for every group it is compared in.  A group is
-    one text ``b`` and a bounded share of its partners, streamed past it.  The
-    ids wanted are stored first, so that Spark knows whether they are few
-    enough to be sent to the texts.
+    one text ``b`` and a bounded share of its partners, streamed past it.
     """
-    shares = saved(pairs.groupBy("b").agg(F.ceil(F.count("*") / PIVOT_SHARE).alias("shares")), "pivot-shares")
-    partners = pairs.join(shares, "b").select(
-        F.col("a").alias("id"), "b", F.pmod(F.xxhash64("a"), "shares").alias("share"), F.lit(1).alias("role"))
-    pivots = shares.select(
-        F.col("b").alias("id"), "b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)), F.lit(0))
-    texts = saved(partners.union(pivots), "wanted-texts").join(docs, "id").repartition("b", "share").sortWithinPartitions("b", "share", "role")
+    shares = pairs.groupBy("b").agg(F.ceil(F.count("*") / PIVOT_SHARE).alias("shares"))
+    dealt = pairs.join(shares, "b").select("a", "b", F.pmod(F.xxhash64("a"), "shares").alias("share"))
+    wanted = dealt.select(F.col("a").alias("id"), "b", "share", F.lit(1).alias("role")).union(
+        dealt.select("b", F.col("b").alias("pivot"), "share", F.lit(0)).distinct())
+    texts = wanted.join(docs, "id").repartition("b", "share").sortWithinPartitions("b", "share", "role")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = own = None
@@ -160,18 +157,16 @@ def components(links: DataFrame) -> DataFrame:
 
     Each round links every node's larger neighbours, then its smaller ones,
     to the least of them, until the links are stars around the smallest ids.
-    The least neighbours are stored, so that Spark can send them to the links
-    if they are few, and otherwise splits the links of a node that has many.
     """
-    edges = saved(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct(), "links")
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct().checkpoint()
     before = None
     while True:
         both = edges.union(edges.select("v", "u"))
-        least = saved(both.groupBy("u").agg(F.least(F.min("v"), "u").alias("low")), "least-neighbours")
+        least = both.groupBy("u").agg(F.least(F.min("v"), "u").alias("low"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        least = saved(large.groupBy("u").agg(F.min("v").alias("low")), "least-neighbours")
+        least = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(least, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        edges = saved(small.union(least).distinct(), "links")
+        edges = small.union(least).distinct().checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
@@ -226,7 +221,9 @@ def _across(members: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
 
     ``members`` has ``pivot``, ``id``, ``n`` shingles and ``component``.  A
     pivot's largest component is compared with the rest only, never with
-    itself, so a few strangers in a huge family cost one pass over it.
+    itself, so a few strangers in a huge family cost one pass over it.  The
+    pivots left to compare are stored, so that Spark can send a short list of
+    them to the members instead of gathering a pivot's members in one task.
     """
     def blocks(number: str, n: str) -> Column:
         return F.ceil(F.greatest(F.col(number) / BLOCK, F.col(n) / BLOCK_SHINGLES)).cast("int")
@@ -245,11 +242,11 @@ def _across(members: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     place, in_main = F.xxhash64("id"), (F.col("component") == F.col("main")) & (F.col("more") > 0)
     own = F.when(in_main, F.col("rest") + F.pmod(place, F.greatest("more", F.lit(1)))).otherwise(F.pmod(place, "rest"))
     last = F.when(in_main, F.col("rest")).otherwise(F.col("rest") + F.col("more")) - 1
-    dealt = saved(
+    dealt = (
         members.join(several, "pivot").withColumn("own", own.cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
-        .select("pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "component"),
-        "blocks")
+        .select("pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "component")
+    ).checkpoint()
     keys = ("pivot", "i", "j")
     texts = dealt.join(docs, "id").repartition(*keys).sortWithinPartitions(*keys)
 
@@ -295,7 +292,7 @@ def group(docs: DataFrame, size: int = 5, percent: int = 75, id_col: str = "doc_
 
     placed = distinct.select("id", "n", F.explode("bands").alias("key"))
     buckets = placed.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("members")).where("members > 1")
-    members = saved(placed.join(saved(buckets, "buckets"), "key"), "bucket-members")
+    members = placed.join(buckets, "key").checkpoint()
 
     sketches = distinct.select("id", "sketch")
     floor = percent / 100 - MARGIN
@@ -329,4 +326,4 @@ def deduplicated(docs: DataFrame, size: int = 5, percent: int = 75, id_col: str
     id are one document, so they stay or go together.
     """
     dropped = group(docs, size, percent, id_col, text_col).where("not kept").select(F.col(id_col))
-    return docs.join(saved(dropped, "dropped"), id_col, "left_anti").select(*docs.columns)
+    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
