@@ -51,6 +51,21 @@ def test_phrases_are_found_across_any_blanks(spark, scratch, lines):
     assert sorted(tuple(r) for r in places.find_phrases(spark, index, phrases).collect()) == sorted(want)
 
 
+def test_a_search_reads_only_the_shelves_that_hold_its_parts(spark, scratch):
+    # Invented lines, one file each; only one holds the searched text.
+    lines = spark.createDataFrame([(i, 0, f"common words of line {i}" + " rare find" * (i == 7)) for i in range(200)],
+                                  "file_id long, byte_offset long, line string")
+    for write, find, text in ((places.write_phrase_index, places.find_phrases, "rare find"),
+                              (places.write_substring_index, places.find_substrings, "are fi")):
+        index = write(lines, f"{scratch}/{write.__name__}", 20)
+        parts = spark.read.parquet(f"{index}/parts")
+        # One row a shelf, however many lines hold the part.
+        assert parts.where("part in ('common', 'com')").count() == parts.select("shelf").distinct().count() <= 20
+        found = find(spark, index, [text])
+        assert [(r.file_id, r.hits) for r in found.collect()] == [(7, 1)]
+        assert "dynamicpruning" in found._jdf.queryExecution().toString()
+
+
 def one_edit_apart(a: str, b: str) -> bool:
     if len(a) > len(b):
         a, b = b, a
