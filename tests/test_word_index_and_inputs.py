@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from wordmill.operators.paths import count_by_input
-from wordmill.operators.word_index import look_up, write_word_index
+from wordmill.operators.word_index import NEAR_BYTES, look_up, word_index, write_word_index
 from wordmill.session import INPUT_PARTITIONS, spread
 from wordmill.sinks.fs import OutputExistsError
 from wordmill.sinks.kvtext import read_kv_text, write_kv_text
@@ -26,6 +26,16 @@ def test_index_counts_copies_once_and_looks_up_one_word(spark, scratch):
         write_word_index(lines, scratch)
 
 
+def test_index_shuffles_the_text_and_its_counts_once_each(spark):
+    # A made-up large file: its word lies in several stretches, which are counted apart first.
+    lines = spark.createDataFrame(
+        [(1, NEAR_BYTES * n, "far") for n in (3, 1, 2)] + [(1, NEAR_BYTES, "far"), (2, 5, "far near")],
+        "file_id long, byte_offset long, line string")
+    index = word_index(lines)
+    assert {tuple(r) for r in index.collect()} == {("far", 1, 3, NEAR_BYTES, 2), ("far", 2, 1, 5, 2), ("near", 2, 1, 5, 1)}
+    assert index._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 2
+
+
 def test_counts_per_input_name_the_largest_file(spark):
     runs = spark.createDataFrame(
         [(7, "FAILED", ["hdfs://n:1/d", "/d/*.log", "/d/"]), (8, "SUCCEEDED", ["/none"])],
