@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from wordmill import session
 from wordmill.operators.paths import count_by_input
 from wordmill.operators.word_index import NEAR_BYTES, look_up, word_index, write_word_index
 from wordmill.session import INPUT_PARTITIONS, spread
@@ -36,6 +37,16 @@ def test_index_shuffles_the_text_and_its_counts_once_each(spark):
     assert index._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange ") == 2
 
 
+def test_tasks_count_no_more_for_more_text(spark, monkeypatch):
+    monkeypatch.setattr(session, "LINES_PER_TASK", 10)
+    lines = spark.createDataFrame([(n, 0, f"w{n} a") for n in range(300)], "file_id long, byte_offset long, line string")
+    runs = spark.createDataFrame([(1, "SUCCEEDED", ["/d"])], "run_id long, status string, input_paths array<string>")
+    files = spark.createDataFrame([(n, f"/d/{n}", str(n), False) for n in range(300)], "file_id long, path string, name string, is_dir boolean")
+    counted = count_by_input(runs, files, lines)
+    assert counted.count() == 301 and counted.where("word = 'a'").first()["cnt"] == 300
+    assert counted.rdd.getNumPartitions() == 30
+
+
 def test_counts_per_input_name_the_largest_file(spark):
     runs = spark.createDataFrame(
         [(7, "FAILED", ["hdfs://n:1/d", "/d/*.log", "/d/"]), (8, "SUCCEEDED", ["/none"])],
