@@ -9,6 +9,7 @@ import re
 import pytest
 
 from oracle import assert_same_rows, duckdb_over
+from wordmill import session
 from wordmill.operators import places, vocabulary
 from wordmill.plans import texts
 
@@ -66,6 +67,14 @@ def test_a_search_reads_only_the_shelves_that_hold_its_parts(spark, scratch):
         assert "dynamicpruning" in found._jdf.queryExecution().toString()
 
 
+def test_more_text_lies_on_more_shelves(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "LINES_PER_TASK", 2)
+    # Invented lines, one file each.
+    lines = spark.createDataFrame([(i, 0, f"line {i}") for i in range(400)], "file_id long, byte_offset long, line string")
+    index = places.write_phrase_index(lines, f"{scratch}/index")
+    assert spark.read.parquet(f"{index}/lines").select("shelf").distinct().count() > 100
+
+
 def one_edit_apart(a: str, b: str) -> bool:
     if len(a) > len(b):
         a, b = b, a

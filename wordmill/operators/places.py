@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmill.functions.tokens import DELIMITERS, TOKEN_PATTERN, tokens
+from wordmill.session import text_partitions
 from wordmill.sinks import fs
 
 PIECE = 3  # characters
 NEAR_BYTES = 1 << 18
-SHELVES_PER_PARTITION = 4  # of the session's shuffle partitions
+SHELVES_PER_PARTITION = 4  # of the session's shuffle partitions; much text gets more
 
 
 def _write(lines: DataFrame, parts: Column, index_dir: str, num_shelves: int | None) -> str:
@@ -29,7 +30,7 @@ def _write(lines: DataFrame, parts: Column, index_dir: str, num_shelves: int | N
         raise fs.OutputExistsError(index_dir)
     parent, name = fs.parent_and_name(index_dir)
     attempt = f"{parent}/_{name}.attempt-{uuid.uuid4().hex}"
-    shelves = num_shelves or SHELVES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shelves = num_shelves or max(SHELVES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), text_partitions(lines))
     # Copies of a line meet on one shelf, and so do neighbouring lines, which share rare words.
     shelf = F.pmod(F.xxhash64("file_id", F.floor(F.col("byte_offset") / NEAR_BYTES)), F.lit(shelves)).cast("int")
     once = lines.where("line is not null").select(shelf.alias("shelf"), "file_id", "byte_offset", "line").repartition(
