@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
 import os
 import random
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wordmill.functions.decode import lenient_utf8
 from wordmill.plans import queries
-from wordmill.sources.offsets import read_text_lines_with_offsets
+from wordmill.sources.offsets import SMALL_FILE_BYTES, read_text_lines_with_offsets
 
 BOM = b"\xef\xbb\xbf"
 
@@ -62,10 +63,31 @@ def test_reader_matches_brute_force_for_any_split(spark):
         expected += [(name, o, line) for o, line in brute_force_lines(data)]
     with open(os.path.join(d, "_SUCCESS"), "wb"):
         pass
-    for split in (3, 17, 1 << 20):
-        df = read_text_lines_with_offsets(spark, d, split_bytes=split)
-        got = sorted((r.path.rsplit("/", 1)[1], r.byte_offset, r.line) for r in df.collect())
-        assert got == sorted(expected), split
+    for small in (SMALL_FILE_BYTES, 50, 0):  # all, some or none of the files are read whole
+        for split in (3, 17, 1 << 20):
+            df = read_text_lines_with_offsets(spark, d, split_bytes=split, small_file_bytes=small)
+            got = sorted((r.path.rsplit("/", 1)[1], r.byte_offset, r.line) for r in df.collect())
+            assert got == sorted(expected), (small, split)
+
+
+def test_one_task_reads_many_small_files(spark, tmp_path):
+    files = 4 * spark.sparkContext.defaultParallelism
+    for i in range(files):
+        (tmp_path / f"{i}.txt").write_text("one\ntwo\n")
+    lines = read_text_lines_with_offsets(spark, str(tmp_path), split_bytes=4)
+    assert lines.count() == 2 * files
+    assert lines.rdd.getNumPartitions() <= files // 2
+
+
+def test_names_and_codecs_of_files_read_in_pieces(spark, tmp_path):
+    names = ["a,b.txt", "a{b.txt", "a{2,3}.txt", "a[1].txt", "back\\slash.txt", "ü 50%+.txt"]
+    for name in names:
+        (tmp_path / name).write_text(f"x\n{name}\n")
+    (tmp_path / "z.txt.bz2").write_bytes(bz2.compress(b"x\nz.txt.bz2\n"))
+    for small in (SMALL_FILE_BYTES, 0):
+        lines = read_text_lines_with_offsets(spark, str(tmp_path), small_file_bytes=small).where("byte_offset = 2").collect()
+        assert sorted(r.line for r in lines) == sorted([*names, "z.txt.bz2"])
+        assert all(r.path.endswith("/" + r.line) for r in lines)
 
 
 def test_make_valid_utf8_matches_unicode_practice(spark):
