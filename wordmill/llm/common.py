@@ -14,6 +14,9 @@ from wordmill.session import new_scratch_dir
 # A word: a run of characters other than space, tab, LF, VT, FF and CR.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+CELLS_PER_KEY = 16
+MOST_CELLS = 1 << 30  # 128 MB; more keys share cells, so more rows are shuffled
+
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back.
@@ -57,6 +60,23 @@ def with_groups(rows: DataFrame, groups: DataFrame, key: str, total: int) -> Dat
     return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(groups.where(~large), key))
 
 
+def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``_maybe``: false only where ``key`` is not among those of ``wanted``.
+
+    One bit for each hash cell of the wanted keys is broadcast, so long rows
+    that a join would drop need not be shuffled for it.  About one other row
+    in ``CELLS_PER_KEY`` is true.  ``wanted`` is read twice, so store it first.
+    """
+    number = wanted.agg(F.approx_count_distinct(key)).first()[0]
+    cell = F.pmod(F.xxhash64(key), F.lit(min(number * CELLS_PER_KEY + 1, MOST_CELLS)))
+    bucket, bit = F.bitmap_bucket_number(cell).alias("_bucket"), F.bitmap_bit_position(cell)
+    cells = wanted.groupBy(bucket).agg(F.bitmap_construct_agg(bit).alias("_cells"))
+    byte = F.conv(F.hex(F.substring("_cells", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return rows.withColumn("_bucket", bucket).join(F.broadcast(cells), "_bucket", "left").withColumn(
+        "_maybe", found).drop("_bucket", "_cells")
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that ``column`` holds about ``most_bytes`` in each.
 

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from wordmill.llm.common import saved, text_slices
+from wordmill.llm.common import maybe_among, saved, text_slices
 
 MINIMA, BAND_ROWS, FIELD_BITS = 64, 3, 4
 BANDS = MINIMA // BAND_ROWS  # at similarity 0.75 a pair shares none once in 100,000 cases
@@ -121,6 +121,11 @@ def _sketched(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(hashed, f"id {kind}, n long, digest binary, bands array<long>, sketch array<long>")
 
 
+def _texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``id`` is in ``wanted``, and a few others."""
+    return maybe_among(docs, wanted, "id").where("_maybe").drop("_maybe")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) that share ``percent`` of their shingles.
 
@@ -131,7 +136,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
     dealt = pairs.join(shares, "b").select("a", "b", F.pmod(F.xxhash64("a"), "shares").alias("share"))
     wanted = dealt.select(F.col("a").alias("id"), "b", "share", F.lit(1).alias("role")).union(
         dealt.select("b", F.col("b").alias("pivot"), "share", F.lit(0)).distinct())
-    texts = wanted.join(docs, "id").repartition("b", "share").sortWithinPartitions("b", "share", "role")
+    compared = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    texts = wanted.join(_texts_of(compared, docs), "id").repartition("b", "share").sortWithinPartitions("b", "share", "role")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group = own = None
@@ -248,7 +254,7 @@ def _across(members: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
         .select("pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "component")
     ).checkpoint()
     keys = ("pivot", "i", "j")
-    texts = dealt.join(docs, "id").repartition(*keys).sortWithinPartitions(*keys)
+    texts = dealt.join(_texts_of(dealt, docs), "id").repartition(*keys).sortWithinPartitions(*keys)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, held = None, ([], [], [], [])
@@ -325,5 +331,7 @@ def deduplicated(docs: DataFrame, size: int = 5, percent: int = 75, id_col: str
     Rows with a null id and texts without words all stay.  Rows that repeat an
     id are one document, so they stay or go together.
     """
-    dropped = group(docs, size, percent, id_col, text_col).where("not kept").select(F.col(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    dropped = saved(group(docs, size, percent, id_col, text_col).where("not kept").select(F.col(id_col)), "dropped-near-copies")
+    judged = maybe_among(docs, dropped, id_col)
+    unsure = judged.where("_maybe").join(dropped, id_col, "left_anti")
+    return judged.where("not _maybe").select(*docs.columns).unionAll(unsure.select(*docs.columns))
