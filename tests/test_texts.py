@@ -11,6 +11,7 @@ import pytest
 from oracle import assert_same_rows, duckdb_over
 from wordmill import session
 from wordmill.operators import places, vocabulary
+from wordmill.operators.word_index import NEAR_BYTES, write_word_index
 from wordmill.plans import texts
 
 # Invented lines: overlapping hits, characters beyond 16 bits, combining marks, glob and regex characters.
@@ -106,6 +107,21 @@ def test_reports_match_their_sql(spark, sf0001, report, sql):
     assert_same_rows(report(spark, sf0001), sql, sf0001)
 
 
+def test_keywords_are_sorted_only_after_the_words_of_a_file_meet(spark, scratch, monkeypatch):
+    monkeypatch.setattr(vocabulary, "WORDS_PER_TASK", 10)
+    # Made-up files: one is long, and its best words first occur in different stretches; the others have one word each.
+    lines = [(0, NEAR_BYTES * (n % 3) + n, f"w{n:02} " * (n // 2 + 1)) for n in range(40)] + [(n, 0, "w39") for n in range(1, 401)]
+    index = write_word_index(spark.createDataFrame(lines, "file_id long, byte_offset long, line string"), f"{scratch}/index")
+    found = vocabulary.keywords(spark.read.parquet(index))
+    best = sorted(range(39), key=lambda n: (-(n // 2 + 1), n))[:10]
+    assert [(r.rank, r.word, r.cnt) for r in found.where("file_id = 0").orderBy("rank").collect()] == [
+        (i + 1, f"w{n:02}", n // 2 + 1) for i, n in enumerate(best)]
+    assert found.count() == 410
+    # A part of the index grows with the text, so nothing is sorted before the first shuffle, which has more tasks for more words.
+    first_shuffle = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].split("Exchange ")[-1]
+    assert "Sort" not in first_shuffle and ", 44)" in first_shuffle
+
+
 def test_collocations_match_their_sql(spark, data_root):
     table = os.path.join(data_root, "odd")
     want = {(a, b): rest for a, b, *rest in duckdb_over(table).execute(texts.COLLOCATIONS_SQL).fetchall()}
